@@ -1,0 +1,40 @@
+"""Join helpers that broadcast a side only behind a proven size bound.
+
+A side is broadcast when the caller can state a bound on its rows (for instance the
+length of an allow-list) or when a count of an already stored, cheap-to-count table
+shows it is small.  Beyond the bound the join falls back to a shuffle join, where
+adaptive execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded(df: DataFrame, row_bound: int | None) -> DataFrame:
+    """Mark ``df`` for broadcast when its stated row bound is within the limit."""
+    if row_bound is not None and row_bound <= BROADCAST_ROW_LIMIT:
+        return F.broadcast(df)
+    return df
+
+
+def counted(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` if counting it finds at most ``limit`` rows.
+
+    Use only on stored tables or small aggregates, where the count is cheap.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+    """Join condition matching ``cols`` with NULL equal to NULL."""
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
