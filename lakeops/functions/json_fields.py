@@ -100,7 +100,7 @@ def field_ignoring_case(members: Column, name: str) -> Column:
     """The VARIANT of the first member whose name equals ``name`` in any letter case."""
     wanted = name.lower()
     matching = F.map_filter(members, lambda k, v: F.lower(k) == F.lit(wanted))
-    return F.element_at(F.map_values(matching), 1)
+    return F.get(F.map_values(matching), 0)
 
 
 def has_other_fields(members: Column, known: list[str]) -> Column:
