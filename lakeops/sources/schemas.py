@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
     "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
 }
 
 
