@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeops.operators import keyed as K
 from lakeops.session import new_work_dir
-from lakeops.sources.tables import partition_glob_scan, partitioned_write, read_input
+from lakeops.sources.tables import partition_glob_scan as glob_scan
+from lakeops.sources.tables import partitioned_write, read_input
 
 KEYS = ["uuid", "partitionpath"]
 PAYLOAD = ["ts", "rider", "driver", "fare", "begin_lon", "begin_lat", "end_lon", "end_lat"]
@@ -63,7 +64,7 @@ class TripTable:
         """Snapshot records under partition folders matching a ``level/level/level`` glob."""
         parts = pattern.strip("/").split("/")
         folders = "/".join(f"{n}={p}" for n, p in zip(LEVELS, parts))
-        got = partition_glob_scan(self.spark, self.snapshot_path, folders)
+        got = glob_scan(self.spark, self.snapshot_path, folders)
         return got.filter(F.size(F.split("partitionpath", "/")) == len(LEVELS)).select(*TABLE_COLS)
 
 
@@ -139,7 +140,7 @@ def trips_point_in_time(spark: SparkSession, data_dir: str, begin: str = "000",
         "uuid", "partitionpath", "_commit_time", "driver", "fare", "begin_lon", "begin_lat", "ts")
 
 
-def partition_glob_scan_trips(spark: SparkSession, data_dir: str, pattern: str = "north/*/*") -> DataFrame:
+def partition_glob_scan(spark: SparkSession, data_dir: str, pattern: str = "north/*/*") -> DataFrame:
     """Live trips read through a wildcard over the three partition levels."""
     t = _loaded(spark, data_dir, "trips-glob")
     t.compact()
