@@ -218,16 +218,17 @@ def enforce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_merge_schema(spark: SparkSession, data_dir: str,
-                        column_order: tuple[str, ...] = ("Sold", "Discount")) -> DataFrame:
+                        new_columns: tuple[tuple[str, str], ...] = (("Sold", "bigint"), ("Discount", "double"))
+                        ) -> DataFrame:
     """Append all well-typed records, adding unseen fields as new trailing columns.
 
-    New columns are added in ``column_order``; fields not listed there follow in order
-    of first arrival.
+    ``new_columns`` are the columns this evolution adds, in order and with their types,
+    even when no record of the input carries them; any other new field found in the
+    records follows in order of first arrival with an inferred type.
     """
     batches = _batches(spark, data_dir)
-    extra = RC.extra_field_types(batches, RC.KNOWN_NAMES, ["batch_no", "record_id"])
-    rank = {n: i for i, n in enumerate(column_order)}
-    extra = sorted(extra, key=lambda f: (rank.get(f[0], len(rank)), extra.index(f)))
+    found = RC.extra_field_types(batches, RC.KNOWN_NAMES + [n for n, _ in new_columns], ["batch_no", "record_id"])
+    extra = list(new_columns) + found
     p = RC.parsed(batches).filter(F.col("_obj").isNotNull())
     members = F.col("_members")
     fits = ~RC.type_error(members)

@@ -81,7 +81,7 @@ def _loaded(spark, data_dir, name) -> TripTable:
 def trips_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table started from its first commit only: one row per record, NULL keys rejected."""
     log = _log(spark, data_dir)
-    first = K.commit_instants(log.filter(K.has_keys(KEYS)), "commit_time")[:1]
+    first = K.commit_instants(log, "commit_time")[:1]
     t = TripTable(spark, new_work_dir(spark, "trips-load"))
     t.write_commits(log.filter(F.col("commit_time").isin(first)))
     return t.compact()
@@ -95,7 +95,7 @@ def trips_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-commit table minus every (uuid, partitionpath) listed by a delete row of the log."""
     log = _log(spark, data_dir)
-    instants = K.commit_instants(log.filter(K.has_keys(KEYS)), "commit_time")
+    instants = K.commit_instants(log, "commit_time")
     t = TripTable(spark, new_work_dir(spark, "trips-delete"))
     t.write_commits(log.filter(F.col("commit_time") == instants[0]))
     target = t.state()
