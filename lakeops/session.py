@@ -22,6 +22,11 @@ LOCAL_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Small inputs still spread over all local cores after adaptive coalescing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Local disks need no checksum side files.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.file.impl.disable.cache": "true",
 }
 
 

@@ -86,8 +86,8 @@ def replace_partitions_staged(spark: SparkSession, df: DataFrame, path: str, col
     The new content is written to ``staging`` first, which cuts the lineage to the
     table, and then moved in with a dynamic partition overwrite.
     """
-    partitioned_write(df, staging, cols, mode="overwrite")
-    overwrite_partitions(table_scan(spark, staging, schema), path, cols)
+    df.write.mode("overwrite").parquet(staging)
+    overwrite_partitions(spark.read.schema(schema).parquet(staging), path, cols)
 
 
 def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
