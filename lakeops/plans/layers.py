@@ -23,8 +23,7 @@ from lakeops.sources.schemas import declared
 from lakeops.functions import json_fields as J
 from lakeops.functions.readings import compact_date, hour_of_day, next_or_own, reading_time, rise_or_drop
 from lakeops.operators.joins import bounded, counted, null_safe_on
-from lakeops.operators.relational import (high_water_mark, latest_per_group, rows_after_mark,
-                                          rows_for_new_keys, top_row_per_key, totals_per_group)
+from lakeops.operators.relational import high_water_mark, latest_per_group, top_row_per_key, totals_per_group
 from lakeops.operators.sequence import next_in_order
 from lakeops.sources.tables import partitioned_write, replace_partitions_staged, table_scan
 
@@ -172,37 +171,40 @@ class SilverChanges:
     updates: DataFrame
     inserts: DataFrame
 
-    def with_action(self) -> DataFrame:
-        return (self.updates.withColumn("action", F.lit("update"))
-                .unionByName(self.inserts.withColumn("action", F.lit("insert")))
-                .select("action", *SILVER_COLS))
+    @staticmethod
+    def split(changes: DataFrame) -> "SilverChanges":
+        return SilverChanges(changes.filter(F.col("action") == "update").drop("action"),
+                             changes.filter(F.col("action") == "insert").drop("action"))
 
 
-def silver_changes(prior: DataFrame, raw: DataFrame, item_bound: int | None) -> SilverChanges:
-    """What an incremental refresh must update and insert.
+def admitted_rows(prior: DataFrame, raw: DataFrame, item_bound: int | None) -> DataFrame:
+    """Raw readings an incremental refresh admits, one per (item, inventory_time).
 
     Rows of items in ``prior`` are admitted when newer than the item's latest prior
-    time; every row of an allowed item absent from ``prior`` is admitted.  Only each
-    item's former last row and the admitted rows are windowed again.
+    time; every row of an allowed item absent from ``prior`` is admitted.  One pass
+    over the raw rows: a left join with the (broadcast) marks.
     """
-    marks = high_water_mark(prior, ["item"], "inventory_time")
-    newer = rows_after_mark(raw, marks, ["item"], "inventory_time", marks_bound=item_bound).drop("mark_time")
-    unseen = rows_for_new_keys(raw.filter(F.col("inventory_time").isNotNull()), prior, ["item"],
-                               known_bound=item_bound)
-    admitted = distinct_readings(newer.select(*BRONZE_COLS).unionByName(unseen.select(*BRONZE_COLS)))
+    marks = bounded(high_water_mark(prior, ["item"], "inventory_time"), item_bound)
+    candidates = raw.filter(F.col("inventory_time").isNotNull()).join(marks, ["item"], "left")
+    newer = candidates.filter(F.col("mark_time").isNull() | (F.col("inventory_time") > F.col("mark_time")))
+    return distinct_readings(newer.select(*BRONZE_COLS))
 
+
+def silver_changes(prior: DataFrame, admitted: DataFrame) -> DataFrame:
+    """What an incremental refresh must update and insert, with ``action``.
+
+    Only each item's former last row and the admitted rows are windowed again; a
+    former last row is an update when its next quantity changed (NULL-safe).
+    """
     last = latest_per_group(prior, ["item"], ["inventory_time"],
                             [c for c in SILVER_COLS if c not in ("item", "inventory_time")])
-    candidates = (last.select(*BRONZE_COLS).withColumn("_prior", F.lit(True))
-                  .unionByName(admitted.withColumn("_prior", F.lit(False))))
+    candidates = (last.select(*BRONZE_COLS, F.col("next_quantity").alias("_old_next"), F.lit(True).alias("_prior"))
+                  .unionByName(admitted.select(*BRONZE_COLS, F.lit(None).cast("bigint").alias("_old_next"),
+                                               F.lit(False).alias("_prior"))))
     trended = quantity_trend(candidates)
-    old = last.select("item", "inventory_time", F.col("next_quantity").alias("_old_next"))
-    repaired = (trended.filter(F.col("_prior"))
-                .join(bounded(old, item_bound), ["item", "inventory_time"])
-                .filter(~F.col("next_quantity").eqNullSafe(F.col("_old_next")))
-                .select(*SILVER_COLS))
-    inserts = trended.filter(~F.col("_prior")).select(*SILVER_COLS)
-    return SilverChanges(repaired, inserts)
+    action = (F.when(~F.col("_prior"), F.lit("insert"))
+               .when(~F.col("next_quantity").eqNullSafe(F.col("_old_next")), F.lit("update")))
+    return trended.select(action.alias("action"), *SILVER_COLS).filter(F.col("action").isNotNull())
 
 
 def apply_silver_changes(prior: DataFrame, changes: SilverChanges, item_bound: int | None) -> DataFrame:
@@ -361,11 +363,13 @@ class LayeredRun:
         marks.write.mode("append").parquet(self.paths.marks)
 
         raw = read_bronze(spark, self.paths.bronze)
+        staged_admitted = self._stage("refined-admitted")
+        admitted_rows(prior, raw, self.item_bound).write.mode("overwrite").parquet(staged_admitted)
+        admitted = spark.read.schema(BRONZE_SCHEMA).parquet(staged_admitted)
         staged_changes = self._stage("refined-changes")
-        silver_changes(prior, raw, self.item_bound).with_action().write.mode("overwrite").parquet(staged_changes)
+        silver_changes(prior, admitted).write.mode("overwrite").parquet(staged_changes)
         changes = spark.read.parquet(staged_changes)
-        split = SilverChanges(changes.filter(F.col("action") == "update").drop("action"),
-                              changes.filter(F.col("action") == "insert").drop("action"))
+        split = SilverChanges.split(changes)
 
         touched = counted(changes.select(*LAYER_PARTITIONS).distinct())
         in_touched = prior.join(touched, null_safe_on(prior, touched, LAYER_PARTITIONS), "left_semi")

@@ -39,10 +39,10 @@ def _raw(spark, data_dir, allowed=None, before: str | None = None, since: str |
 
 
 def _stored_raw(spark, data_dir, name, allowed=None, before=None) -> DataFrame:
-    """Raw rows written once as a partitioned table and read back (for multi-pass jobs)."""
-    path = new_work_dir(spark, name) + "/raw"
-    partitioned_write(_raw(spark, data_dir, allowed, before=before), path, L.LAYER_PARTITIONS, mode="overwrite")
-    return L.read_bronze(spark, path)
+    """Raw rows staged once and read back, so multi-pass jobs parse the messages only once."""
+    path = new_work_dir(spark, name) + "/raw-staged"
+    _raw(spark, data_dir, allowed, before=before).write.mode("overwrite").parquet(path)
+    return spark.read.schema(L.BRONZE_SCHEMA).parquet(path)
 
 
 # ------------------------------------------------------------------ parsing
