@@ -9,7 +9,7 @@ Everything stays in JVM expressions, inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Names schema_of_variant reports for JSON numbers without and with a fraction.
@@ -107,3 +107,19 @@ def has_other_fields(members: Column, known: list[str]) -> Column:
     """True when the object has a member whose lower-cased name is not in ``known``."""
     allowed = F.array(*[F.lit(n.lower()) for n in known])
     return F.exists(F.map_keys(members), lambda k: ~F.array_contains(allowed, F.lower(k)))
+
+
+def with_parsed_object(df: DataFrame, text_col: str, out_col: str = "_obj") -> DataFrame:
+    """``df`` plus ``out_col``: the text parsed as a JSON object (or NULL)."""
+    return df.withColumn(out_col, parse_object(F.col(text_col)))
+
+
+def fields_once(df: DataFrame, fields: list[Column], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``fields`` (aliased columns), each computed exactly once per row.
+
+    The fields are produced by a one-row generator.  A later filter on a field (an
+    allow-list on the item, say) then cannot be pushed below the field extraction by
+    the optimizer, which would otherwise inline the JSON access into the filter and
+    evaluate it twice per row.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))

@@ -20,8 +20,9 @@ KNOWN_NAMES = [name for name, _ in INVENTORY_FIELDS]
 
 def parsed(records: DataFrame, text_col: str = "record") -> DataFrame:
     """Records with ``_obj`` (the JSON object or NULL) and ``_members`` (name to value map)."""
-    obj = J.parse_object(F.col(text_col))
-    return records.withColumn("_obj", obj).withColumn("_members", J.object_map(F.col("_obj")))
+    obj = J.with_parsed_object(records, text_col)
+    return J.fields_once(obj, [F.col("_obj").alias("_obj"), J.object_map(F.col("_obj")).alias("_members")],
+                         keep=records.columns)
 
 
 def typed_records(records: DataFrame, keep: list[str] = (), text_col: str = "record") -> DataFrame:

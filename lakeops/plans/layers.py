@@ -77,7 +77,7 @@ def catalog_items(catalog: DataFrame) -> list[str]:
 
 def payload(messages: DataFrame) -> DataFrame:
     """Messages with ``_obj``: the value parsed once as a JSON object (NULL otherwise)."""
-    return messages.withColumn("_obj", J.parse_object(F.col("value")))
+    return J.with_parsed_object(messages, "value")
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
@@ -94,12 +94,11 @@ def raw_readings(messages: DataFrame, allowed: list[str], keep: list[str] = ())
     columns along (for example ``broker_time``).
     """
     obj = F.col("_obj")
-    fields = payload(messages).select(
-        *keep,
+    fields = J.fields_once(payload(messages), [
         J.string_field(obj, "item").alias("item"),
         J.string_field(obj, "date").alias("_date"),
         J.string_field(obj, "ts").alias("_ts"),
-        J.bigint_field(obj, "quantity").alias("quantity"))
+        J.bigint_field(obj, "quantity").alias("quantity")], keep=list(keep))
     chosen = fields.filter(F.col("item").isin(list(allowed)))
     t = reading_time(F.col("_ts"))
     return chosen.select(

@@ -72,8 +72,9 @@ def tracked_item_filter(spark: SparkSession, data_dir: str, allowed: list[str] |
     """Messages whose payload item is exactly an allowed code, with item and quantity."""
     codes = _allowed(spark, data_dir, allowed)
     obj = F.col("_obj")
-    parsed = L.payload(_messages(spark, data_dir)).select(
-        "msg_id", J.string_field(obj, "item").alias("item"), J.bigint_field(obj, "quantity").alias("quantity"))
+    parsed = J.fields_once(L.payload(_messages(spark, data_dir)),
+                           [J.string_field(obj, "item").alias("item"), J.bigint_field(obj, "quantity").alias("quantity")],
+                           keep=["msg_id"])
     return parsed.filter(F.col("item").isin(codes))
 
 
@@ -113,12 +114,12 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = L.catalog_items(read_input(spark, data_dir, "item_catalog"))
     msgs = _messages(spark, data_dir)
     obj = F.col("_obj")
-    checked = L.payload(msgs).select(
-        "msg_id", "broker_time", F.col("value").cast("string").alias("raw_value"), F.col("value").isNull().alias("_null"),
+    checked = J.fields_once(L.payload(msgs), [
+        F.col("value").cast("string").alias("raw_value"), F.col("value").isNull().alias("_null"),
         obj.isNull().alias("_malformed"),
         J.string_field(obj, "item").alias("_item"),
         reading_time(J.string_field(obj, "ts")).alias("_t"),
-        J.bigint_field(obj, "quantity").alias("_q"))
+        J.bigint_field(obj, "quantity").alias("_q")], keep=["msg_id", "broker_time"])
     reason = (F.when(F.col("_null"), "null_value")
                .when(F.col("_malformed"), "malformed")
                .when(F.col("_item").isNull() | ~F.col("_item").isin(codes), "unknown_item")
