@@ -22,8 +22,10 @@ def parse_object(text: Column) -> Column:
 
     White space around the object is allowed.  Binary input is decoded as UTF-8.
     """
-    parsed = F.try_parse_json(text.cast("string"))
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT<"), parsed)
+    s = text.cast("string")
+    # Valid JSON whose first non-blank character is '{' is an object; checking the
+    # text is far cheaper than describing the parsed value.
+    return F.when(s.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(s))
 
 
 def _path(name: str) -> str:
