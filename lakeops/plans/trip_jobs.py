@@ -102,7 +102,7 @@ def trips_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = log.filter((F.col("operation") == K.DELETE) & K.has_keys(KEYS)).select(*KEYS).distinct()
     doomed = target.join(pairs, KEYS, "left_semi")
     delete_commit = doomed.select(
-        F.monotonically_increasing_id().alias("write_id"), F.lit(K.next_instant(instants[-1])).alias("commit_time"),
+        F.xxhash64(*KEYS).alias("write_id"), F.lit(K.next_instant(instants[-1])).alias("commit_time"),
         F.lit(K.DELETE).alias("operation"), *KEYS, "ts")
     t.write_commits(delete_commit)
     return t.compact()
@@ -186,7 +186,7 @@ def pick_keys_to_delete(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
     picked.select(*KEYS, "ts").write.mode("overwrite").parquet(picked_path)
     picked = spark.read.parquet(picked_path)
     last = K.commit_instants(t.log(), "commit_time")[-1]
-    t.write_commits(picked.select(F.monotonically_increasing_id().alias("write_id"),
+    t.write_commits(picked.select(F.xxhash64(*KEYS).alias("write_id"),
                                   F.lit(K.next_instant(last)).alias("commit_time"),
                                   F.lit(K.DELETE).alias("operation"), *KEYS, "ts"))
     t.compact()
