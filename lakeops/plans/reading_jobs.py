@@ -17,7 +17,8 @@ from lakeops.functions.readings import hour_of_day, reading_time
 from lakeops.operators import relational as R
 from lakeops.plans import layers as L
 from lakeops.session import new_work_dir
-from lakeops.sources.tables import partitioned_write, read_input, table_scan, external_table, register_new_partitions
+from lakeops.sources.tables import (external_table, partitioned_write, read_input, register_new_partitions, spread,
+                                    table_scan)
 
 SEED_ITEM = "SPRING_WATER"
 SEED_HOUR = 9
@@ -26,7 +27,7 @@ BATCH_CUTS = ["2025-03-08 00:00:00", "2025-03-15 00:00:00", "2025-03-22 00:00:00
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "inventory_messages")
+    return spread(read_input(spark, data_dir, "inventory_messages"))
 
 
 def _allowed(spark: SparkSession, data_dir: str, allowed: list[str] | None) -> list[str]:

@@ -16,6 +16,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    Inputs stored as a few large unsplittable files (one row group each) would
+    otherwise parse on a few cores; a round-robin repartition fixes that.  Scans that
+    already have enough partitions, as large inputs do, are left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table with its declared schema and column order.
 
