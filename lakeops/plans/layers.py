@@ -139,7 +139,7 @@ def quantity_trend(rows: DataFrame) -> DataFrame:
     """
     with_next = next_in_order(rows, ["item"], "inventory_time", "quantity", "_next")
     nxt = next_or_own(F.col("_next"), F.col("quantity"))
-    diff = F.col("quantity") - nxt
+    diff = F.try_subtract(F.col("quantity"), nxt)  # NULL rather than a failed job on 64-bit overflow
     return with_next.select(*rows.columns, nxt.alias("next_quantity"), diff.alias("quantity_difference"),
                             rise_or_drop(diff).alias("quantity_rise_or_drop"))
 

@@ -17,6 +17,7 @@ BASE = datetime(2025, 3, 1, 9, 0, 0)
 
 
 def _readings(n=400, seed=7):
+    """Made-up readings with NULL times, NULL quantities, NULL dates, ties and a hot item."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

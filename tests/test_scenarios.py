@@ -23,7 +23,7 @@ def _msgs(spark, batch, rows, start_id):
     out = []
     for i, row in enumerate(rows):
         if row is None:
-            payload = b'{"date": "2018/08/31", "item": "MILK", "qua'  # a cut-off message
+            payload = b'{"date": "2018/08/31", "item": "MILK", "qua'  # cut-off text, made up for the test
         else:
             day, item, hhmm, q = row
             payload = json.dumps({"date": day.replace("-", "/"), "ts": f"{day} {hhmm}:00", "item": item,
@@ -32,6 +32,7 @@ def _msgs(spark, batch, rows, start_id):
     return spark.createDataFrame(out, MSG)
 
 
+# Readings made up for the test: four batches of two items plus one not on the allow-list.
 BATCHES = [
     [("2018-08-31", "MILK", "08:30", 5), ("2018-08-31", "MILK", "09:00", 10), ("2018-08-31", "MILK", "09:30", 7),
      ("2018-08-31", "MILK", "10:00", 9), ("2018-08-31", "BUTTER", "09:15", 3), ("2018-08-31", "EGGS", "09:20", 99),
