@@ -134,7 +134,8 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_preview_first_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` raw rows by item, time and quantity (NULL last), with position."""
-    order = [F.col("item").asc(), F.col("inventory_time").asc_nulls_last(), F.col("quantity").asc_nulls_last()]
+    order = [F.col("item").asc(), F.col("inventory_time").asc_nulls_last(), F.col("quantity").asc_nulls_last(),
+             F.col("date").asc_nulls_last()]  # date only orders rows tied on the rest, for repeatable output
     top = R.first_n_sorted(_raw(spark, data_dir), order, n)
     return top.select("pos", "item", "inventory_time", "quantity", "date", "hour")
 
