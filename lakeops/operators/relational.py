@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.operators.joins import bounded, null_safe_on
+from lakeops.session import shared_root
 
 
 def high_water_mark(rows: DataFrame, keys: list[str], time_col: str, out_col: str = "mark_time") -> DataFrame:
@@ -106,6 +107,7 @@ def sort_with_position(rows: DataFrame, order: list, pos_col: str = "pos") -> Da
     tagged = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
         "_in_part", F.monotonically_increasing_id())
     # Positions depend on partition ids and row order, so pin them in the shared checkpoint.
+    shared_root(rows.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_in_part").alias("_first"))
     offsets = counts.withColumn("_offset", F.sum("_n").over(
