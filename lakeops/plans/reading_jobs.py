@@ -337,3 +337,26 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = judged.join(F.broadcast(marks) if len(codes) * (len(BATCH_CUTS) + 1) < 2_000_000 else marks,
                       ["item", "_judged"], "left")
     return out.select("item", "inventory_time", "quantity", "batch_no", "mark_time")
+
+
+def refined_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, how far the batch-by-batch refined table is from a full rebuild.
+
+    Counts the readings of each table, the readings the incremental runs never admitted
+    (at or before their item's mark when they arrived) and the quantity they carry, so
+    a team can judge whether a periodic full rebuild is due.
+    """
+    run = _layered(spark, data_dir, "layered-drift")
+    full = L.silver_full_rebuild(L.raw_readings(_messages(spark, data_dir), run.allowed))
+    incremental = L.read_silver(spark, run.paths.silver)
+    tagged = (full.select("item", "inventory_time", "quantity", F.lit(1).alias("_full"), F.lit(0).alias("_inc"))
+              .unionByName(incremental.select("item", "inventory_time", F.lit(None).cast("bigint").alias("quantity"),
+                                              F.lit(0).alias("_full"), F.lit(1).alias("_inc"))))
+    per_reading = tagged.groupBy("item", "inventory_time").agg(
+        F.max("_full").alias("_full"), F.max("_inc").alias("_inc"), F.max("quantity").alias("quantity"))
+    missing = (F.col("_full") == 1) & (F.col("_inc") == 0)
+    return per_reading.groupBy("item").agg(
+        F.sum("_full").cast("bigint").alias("rebuilt_readings"),
+        F.sum("_inc").cast("bigint").alias("incremental_readings"),
+        F.count(F.when(missing, 1)).cast("bigint").alias("missing_readings"),
+        F.sum(F.when(missing, F.col("quantity"))).cast("bigint").alias("missing_quantity"))

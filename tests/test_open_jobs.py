@@ -65,3 +65,9 @@ def test_json_records_round_trip(spark, small_dir):
                        "WHERE json_valid(record) AND json_type(record, '$.ItemId') IN ('BIGINT', 'UBIGINT')", small_dir)
     by_id = {r.record_id: r.ItemId for r in rows}
     assert all(by_id[rid] == item_id for rid, item_id in ids)
+
+
+def test_rebuild_drift_counts_the_late_readings(spark, small_dir):
+    drift = {r.item: r.missing_readings for r in job("refined_rebuild_drift")(spark, small_dir).collect()}
+    late = Counter(r.item for r in job("late_readings_report")(spark, small_dir).collect())
+    assert {k: v for k, v in drift.items() if v} == dict(late)
