@@ -205,3 +205,19 @@ def stamp_commit_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.concat_ws("_", F.col("commit_time"), F.col("write_id").cast("string")).alias("_commit_seqno"),
                        F.col("uuid").alias("_record_key"), F.col("partitionpath").alias("_partition_path"),
                        "rider", "driver", "fare")
+
+
+def trips_compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition path: rows in the commit log, live records, deleted records and
+    superseded rows, to decide which paths are worth compacting."""
+    t = _loaded(spark, data_dir, "trips-compaction")
+    log = t.log()
+    won = K.precombine(K.accepted(log, KEYS), KEYS, ["commit_time", "ts", "write_id"], ["operation"])
+    per_key = won.groupBy("partitionpath").agg(
+        F.count(F.when(F.col("operation") != K.DELETE, 1)).alias("live_records"),
+        F.count(F.when(F.col("operation") == K.DELETE, 1)).alias("deleted_records"))
+    rows = log.groupBy("partitionpath").agg(F.count(F.lit(1)).alias("log_rows"))
+    return (rows.join(per_key, "partitionpath")
+                .select("partitionpath", F.col("log_rows").cast("bigint"), F.col("live_records").cast("bigint"),
+                        F.col("deleted_records").cast("bigint"),
+                        (F.col("log_rows") - F.col("live_records")).cast("bigint").alias("superseded_rows")))
