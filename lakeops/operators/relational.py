@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeops.operators.joins import bounded, null_safe_on
+from lakeops.operators.joins import bounded
 from lakeops.session import shared_root
 
 
