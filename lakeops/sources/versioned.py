@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeops.operators.schema import conform
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -26,10 +28,14 @@ class VersionedTable:
         return f"{self.path}/_commits"
 
     def commit(self, state: DataFrame, operation: str) -> int:
-        """Store ``state`` as the next version; returns the version number."""
+        """Store ``state`` as the next version; returns the version number.
+
+        The state must fit the declared schema (see ``conform``); a mismatch is refused
+        before anything is written and leaves the table as it was.
+        """
+        rows = conform(state, self.schema)
         version = self.version + 1
-        (state.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-              .write.mode("overwrite").parquet(f"{self.path}/data/_version={version}"))
+        rows.write.mode("overwrite").parquet(f"{self.path}/data/_version={version}")
         (self.spark.createDataFrame([(version, operation)], "version bigint, operation string")
               .coalesce(1).write.mode("append").parquet(self.log_path))
         self.version = version

@@ -157,3 +157,24 @@ def test_keyed_trips_incremental_reads(spark):
     as_of_c2 = K.incremental_pull(state("c2"), "000").filter(F.col("fare") > 20.0)
     assert {(r.uuid, r.partitionpath, r.fare) for r in as_of_c2.collect()} == {("a", "p", 25.0), ("a", "q", 40.0)}
     assert [r.commit_time for r in K.commit_listing(state()).collect()] == ["c2", "c3"]
+
+
+def test_versioned_table_refuses_mistyped_or_unknown_columns(spark):
+    import pytest as _pytest
+    from lakeops.operators.schema import SchemaMismatch, merge_schema
+    t = VersionedTable(spark, tempfile.mkdtemp(prefix="lakeops-inv-"), INV)
+    t.commit(spark.createDataFrame([(1, "Pen", 5)], INV), "create")
+    as_text = spark.createDataFrame([(4, "Ink Pen", "1")], "ItemId bigint, ItemName string, NumberSold string")
+    with _pytest.raises(SchemaMismatch):
+        t.commit(t.current().unionByName(as_text, allowMissingColumns=True).select("ItemId", "ItemName", "NumberSold"),
+                 "append")
+    renamed = spark.createDataFrame([(4, "Ink Pen", 1)], "ItemId bigint, ItemName string, Sold int")
+    with _pytest.raises(SchemaMismatch):
+        t.commit(renamed, "append")
+    assert t.version == 0 and t.current().count() == 1
+    t.evolve(merge_schema(INV, renamed))
+    t.commit(t.current().unionByName(renamed, allowMissingColumns=True), "append")
+    assert {tuple(r) for r in t.current().collect()} == {(1, "Pen", 5, None), (4, "Ink Pen", None, 1)}
+    narrow = spark.createDataFrame([(5, "Clip", 2)], "ItemId int, ItemName string, NumberSold int")
+    t.commit(t.current().unionByName(narrow, allowMissingColumns=True), "append")
+    assert t.current().schema["ItemId"].dataType.simpleString() == "bigint"
