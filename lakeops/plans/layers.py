@@ -308,6 +308,8 @@ class LayerPaths:
     gold: str = ""
     staging: str = ""
     marks: str = ""
+    arrivals: str = ""
+    arrival_items: str = ""
 
     def __post_init__(self):
         self.bronze = self.bronze or f"{self.root}/raw"
@@ -315,6 +317,8 @@ class LayerPaths:
         self.gold = self.gold or f"{self.root}/totals"
         self.staging = self.staging or f"{self.root}/_staging"
         self.marks = self.marks or f"{self.root}/marks"
+        self.arrivals = self.arrivals or f"{self.root}/_arrivals"
+        self.arrival_items = self.arrival_items or f"{self.root}/_arrival_items"
 
 
 @dataclass
@@ -331,6 +335,7 @@ class LayeredRun:
     seed_item: str
     seed_hour: int
     batches_done: int = 0
+    marks_cover_raw: bool = False
 
     @property
     def item_bound(self) -> int:
@@ -340,9 +345,44 @@ class LayeredRun:
         return f"{self.paths.staging}/{name}-{self.batches_done}"
 
     def ingest(self, messages: DataFrame) -> None:
-        ingest_raw(messages, self.allowed, self.paths.bronze)
+        """Parse one batch of messages once: keep the batch's raw rows, append them to the
+        raw table and note which items arrived with a reading time."""
+        batch = self.batches_done + 1
+        landed = f"{self.paths.arrivals}/batch={batch}"
+        raw_readings(messages, self.allowed).write.mode("overwrite").parquet(landed)
+        rows = self.spark.read.schema(BRONZE_SCHEMA).parquet(landed)
+        partitioned_write(rows, self.paths.bronze, LAYER_PARTITIONS, mode="append")
+        (rows.filter(F.col("inventory_time").isNotNull()).select("item").distinct()
+             .withColumn("batch_no", F.lit(batch)).write.mode("append").parquet(self.paths.arrival_items))
+
+    def _arrived(self) -> DataFrame:
+        schema = declared(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
+                          + ", batch int")
+        return self.spark.read.schema(schema).parquet(self.paths.arrivals)
+
+    def refresh_input(self, prior: DataFrame) -> DataFrame:
+        """Raw rows a refresh must consider.
+
+        After an incremental refresh every stored reading of a refined item is at or
+        below the item's mark, so only the new batch can add rows for those items;
+        earlier batches are read only for items the refined table has not seen yet.
+        Right after the seed (which keeps one hour of one item) all raw rows are read.
+        """
+        if not self.marks_cover_raw:
+            return read_bronze(self.spark, self.paths.bronze)
+        batch = self.batches_done + 1
+        known = [r[0] for r in prior.select("item").distinct().limit(len(self.allowed) + 1).collect()]
+        earlier = (self.spark.read.parquet(self.paths.arrival_items)
+                   .filter((F.col("batch_no") < batch) & ~F.col("item").isin(known))
+                   .select("item").distinct().limit(len(self.allowed) + 1).collect())
+        arrived = self._arrived()
+        wanted = F.col("batch") == batch
+        if earlier:
+            wanted = wanted | F.col("item").isin([r[0] for r in earlier])
+        return arrived.filter(wanted).select(*BRONZE_COLS)
 
     def bootstrap_silver(self) -> None:
+        self.marks_cover_raw = False
         raw = read_bronze(self.spark, self.paths.bronze)
         partitioned_write(silver_bootstrap(raw, self.seed_item, self.seed_hour), self.paths.silver,
                           LAYER_PARTITIONS, mode="overwrite")
@@ -360,7 +400,7 @@ class LayeredRun:
             "batch_no", F.lit(self.batches_done + 1))
         marks.write.mode("append").parquet(self.paths.marks)
 
-        raw = read_bronze(spark, self.paths.bronze)
+        raw = self.refresh_input(prior)
         staged_admitted = self._stage("refined-admitted")
         admitted_rows(prior, raw, self.item_bound).write.mode("overwrite").parquet(staged_admitted)
         admitted = spark.read.schema(BRONZE_SCHEMA).parquet(staged_admitted)
@@ -374,6 +414,7 @@ class LayeredRun:
         new_parts = apply_silver_changes(in_touched, split, self.item_bound)
         replace_partitions_staged(spark, new_parts, self.paths.silver, LAYER_PARTITIONS,
                                   self._stage("refined"), SILVER_SCHEMA)
+        self.marks_cover_raw = True
         return changes
 
     def refresh_gold(self, inserted: DataFrame) -> None:
