@@ -269,18 +269,29 @@ def prior_total_pairs(gold: DataFrame, silver: DataFrame) -> DataFrame:
 def add_latest_totals(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """The original incremental rule: a prior total of the item plus the day's newest readings.
 
-    Per (item, reading date) of the pairs from ``prior_total_pairs``, the newest paired
-    time t wins; the quantities of all pairs at t are summed (a reading paired twice
-    counts twice) and added to the total of the pair at t with the greatest stored
-    time, then greatest total.  Items without stored totals get true daily totals.
+    A refined reading pairs with every stored total of its item (any day) older than it.
+    Per (item, reading date) the newest paired time t wins; the quantities at t count
+    once per stored total older than t and are added to the total of the newest such
+    stored row (then the greatest total).  Items without stored totals get true daily
+    totals.  The pairs are never materialised: t comes from a partial aggregate over the
+    readings newer than the item's oldest stored time, and the per-day winners (one row
+    per item and day) are matched against the stored totals, both tables as small as
+    the calendar.
     """
-    pairs = prior_total_pairs(gold, silver)
-    per_time = pairs.groupBy("item", "date", "inventory_time").agg(
-        F.sum("quantity").alias("_agg"),
-        F.max(F.struct("last_updated_at", "total_quantity")).alias("_chosen"))
-    newest = latest_per_group(per_time, ["item", "date"], ["inventory_time"], ["_agg", "_chosen"])
-    known = newest.select("item", "date",
-                          (F.col("_chosen.total_quantity") + F.col("_agg")).cast("bigint").alias("total_quantity"),
+    g = gold.select(F.col("item").alias("_g_item"), F.col("total_quantity").alias("_g_total"),
+                    F.col("last_updated_at").alias("_g_last"))
+    oldest = counted(g.groupBy("_g_item").agg(F.min("_g_last").alias("_oldest")))
+    paired = silver.join(oldest, F.col("item") == F.col("_g_item"), "inner").filter(
+        F.col("inventory_time") > F.col("_oldest"))
+    per_time = paired.groupBy("item", "date", "inventory_time").agg(F.sum("quantity").alias("_sum"))
+    newest = latest_per_group(per_time, ["item", "date"], ["inventory_time"], ["_sum"])
+    older = newest.join(counted(g), (F.col("item") == F.col("_g_item")) & (F.col("_g_last") < F.col("inventory_time")))
+    chosen = older.groupBy("item", "date", "inventory_time").agg(
+        F.first("_sum").alias("_sum"), F.count(F.lit(1)).alias("_pairs"),
+        F.max(F.struct("_g_last", "_g_total")).alias("_chosen"))
+    known = chosen.select("item", "date",
+                          (F.col("_chosen._g_total") + F.col("_sum") * F.col("_pairs")).cast("bigint")
+                          .alias("total_quantity"),
                           F.col("inventory_time").alias("last_updated_at"))
     fresh_items = daily_totals(silver.join(gold.select("item").distinct(), ["item"], "left_anti"))
     return known.unionByName(fresh_items)
