@@ -99,9 +99,9 @@ def union_raw_batches(spark: SparkSession, data_dir: str, cut: str = BATCH_CUTS[
     """Raw rows of the first batch read back from storage, plus later rows as computed, by name."""
     path = new_work_dir(spark, "raw-union") + "/raw"
     partitioned_write(_raw(spark, data_dir, before=cut), path, L.LAYER_PARTITIONS, mode="overwrite")
-    stored = spark.read.parquet(path)  # partition columns come back last and retyped
-    stored = stored.select(F.col("date").cast("string"), F.col("hour").cast("int"),
-                           "inventory_time", "quantity", "item")
+    # Read back with the declared types (folder names would retype date); the partition
+    # columns come back last, so the union must match columns by name.
+    stored = spark.read.schema(L.BRONZE_SCHEMA).parquet(path)
     later = _raw(spark, data_dir, since=cut)
     return R.union_by_name(later.select(*L.BRONZE_COLS), stored).select(*L.BRONZE_COLS)
 

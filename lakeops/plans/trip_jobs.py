@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeops.operators import keyed as K
 from lakeops.session import new_work_dir
+from lakeops.sources.schemas import declared
 from lakeops.sources.tables import partition_glob_scan as glob_scan
 from lakeops.sources.tables import partitioned_write, read_input
 
@@ -21,6 +22,9 @@ PAYLOAD = ["ts", "rider", "driver", "fare", "begin_lon", "begin_lat", "end_lon",
 TABLE_COLS = KEYS + PAYLOAD + ["_commit_time"]
 LEVELS = ["zone", "land", "town"]
 FARE_THRESHOLD = 20.0
+LOG_SCHEMA = declared("write_id bigint, operation string, uuid string, partitionpath string, ts double, "
+                      "rider string, driver string, fare double, begin_lon double, begin_lat double, "
+                      "end_lon double, end_lat double, commit_time string")
 
 
 class TripTable:
@@ -45,7 +49,8 @@ class TripTable:
         log.filter(~ok).write.mode("append").parquet(f"{self.root}/rejected")
 
     def log(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path).withColumn("commit_time", F.col("commit_time").cast("string"))
+        """The accepted commit rows; the commit folder name is read back as the text it was."""
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def state(self, upto: str | None = None) -> DataFrame:
         return K.state_as_of(self.log(), KEYS, "commit_time", "ts", "write_id", "operation", PAYLOAD, upto=upto)
