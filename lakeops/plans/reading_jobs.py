@@ -16,6 +16,7 @@ from lakeops.functions import json_fields as J
 from lakeops.functions.readings import compact_date as compact_date_col
 from lakeops.functions.readings import hour_of_day, reading_time
 from lakeops.operators import relational as R
+from lakeops.operators.joins import bounded
 from lakeops.plans import layers as L
 from lakeops.session import new_work_dir
 from lakeops.sources.tables import (external_table, partitioned_write, read_input, register_new_partitions, spread,
@@ -334,8 +335,8 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     late = late.withColumn("batch_no", L.batch_number(F.col("_first"), BATCH_CUTS))
     marks = run.marks_table().select("item", F.col("batch_no").alias("_judged"), "mark_time")
     judged = late.withColumn("_judged", F.greatest(F.col("batch_no"), F.lit(2)))
-    out = judged.join(F.broadcast(marks) if len(codes) * (len(BATCH_CUTS) + 1) < 2_000_000 else marks,
-                      ["item", "_judged"], "left")
+    # At most one mark per allowed item and refresh: a proven bound.
+    out = judged.join(bounded(marks, len(codes) * (len(BATCH_CUTS) + 1)), ["item", "_judged"], "left")
     return out.select("item", "inventory_time", "quantity", "batch_no", "mark_time")
 
 
