@@ -23,8 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise parse on a few cores; a round-robin repartition fixes that.  Scans that
     already have enough partitions, as large inputs do, are left alone.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < slots
+    except Exception:  # sessions without a local SparkContext (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(slots) if narrow else df
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
