@@ -361,3 +361,17 @@ def refined_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_inc").cast("bigint").alias("incremental_readings"),
         F.count(F.when(missing, 1)).cast("bigint").alias("missing_readings"),
         F.sum(F.when(missing, F.col("quantity"))).cast("bigint").alias("missing_quantity"))
+
+
+def refined_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and day of the rebuilt refined table: readings, rises, drops, unchanged steps
+    and the day's quantity range, the daily view read next to the totals."""
+    refined = L.silver_full_rebuild(_stored_raw(spark, data_dir, "refined-summary"))
+    label = F.col("quantity_rise_or_drop")
+    return refined.groupBy("item", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(label == "rise", 1)).alias("rises"),
+        F.count(F.when(label == "drop", 1)).alias("drops"),
+        F.count(F.when(label == "no_change", 1)).alias("unchanged"),
+        F.min("quantity").alias("min_quantity"),
+        F.max("quantity").alias("max_quantity"))
