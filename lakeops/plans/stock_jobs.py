@@ -24,6 +24,8 @@ INVENTORY_SCHEMA = declared("ItemId bigint, ItemName string, NumberSold int")
 INVENTORY_COLS = INVENTORY_SCHEMA.fieldNames()
 KEY = ["ItemId"]
 PEN = "Pen"
+# Largest number of change batches merged one version at a time.
+MAX_BATCHES = 100_000
 
 
 def _stock(spark, data_dir) -> DataFrame:
@@ -141,7 +143,10 @@ def inventory_batches_merge_all(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge every change batch in arrival order, storing the table after each one."""
     t = _table(spark, "inventory-merge-all")
     t.commit(_stock(spark, data_dir), "create")
-    batches = [r[0] for r in _batches(spark, data_dir).select("batch_no").distinct().orderBy("batch_no").collect()]
+    numbers = _batches(spark, data_dir).select("batch_no").distinct().limit(MAX_BATCHES + 1).collect()
+    if len(numbers) > MAX_BATCHES:
+        raise ValueError("too many change batches to merge one by one")
+    batches = sorted(r[0] for r in numbers if r[0] is not None)
     typed = typed_batch(spark, data_dir, keep=["record_id", "batch_no"])
     for b in batches:
         t.commit(_upsert(t.current(), typed.filter(F.col("batch_no") == b)), "merge")
