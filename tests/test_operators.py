@@ -146,3 +146,26 @@ def test_keyed_state_equals_commit_replay(spark):
                K.state_as_of(df, ["uuid", "partitionpath"], "commit_time", "ts", "write_id", "operation",
                              ["ts", "fare"], upto=upto).collect()}
         assert got == _replay(log, upto)
+
+
+def test_record_checks_and_inferred_fields(spark):
+    from lakeops.operators import records as RC
+    # Change records made up for the test: renamed, extra, mistyped, mixed-case and broken ones.
+    rows = [(1, 1, '{"ItemId": 1, "ItemName": "Pen", "NumberSold": 3}'),
+            (2, 1, '{"itemid": 2, "itemname": "Ink", "Sold": 4}'),
+            (3, 2, '{"ItemId": 3, "ItemName": "Clip", "NumberSold": "12", "Discount": 0.5}'),
+            (4, 2, '  {"ItemName": "Tape", "NumberSold": null, "Discount": 1}\n'),
+            (5, 2, '{"ItemId": 5, "ItemName": "Cut'),
+            (6, 2, '{"ItemId": 6.0, "ItemName": "Glue", "NumberSold": 99999999999}')]
+    df = spark.createDataFrame(rows, "record_id long, batch_no int, record string")
+    p = RC.parsed(df)
+    reasons = {r.record_id: r.reason for r in
+               p.select("record_id", RC.validation_reason(p["_obj"], p["_members"]).alias("reason")).collect()}
+    assert reasons == {1: None, 2: "unknown_field", 3: "unknown_field", 4: "unknown_field", 5: "malformed", 6: "bad_type"}
+    typed = {r.record_id: (r.ItemId, r.ItemName, r.NumberSold) for r in RC.typed_records(df, ["record_id"]).collect()}
+    assert typed == {1: (1, "Pen", 3), 2: (None, None, None), 3: (3, "Clip", None), 4: (None, "Tape", None),
+                     6: (None, "Glue", None)}
+    assert RC.extra_field_types(df, RC.KNOWN_NAMES, ["batch_no", "record_id"]) == [("Sold", "bigint"),
+                                                                                  ("Discount", "double")]
+    assert RC.inferred_fields(df, ["batch_no", "record_id"])[:3] == [("ItemId", "double"), ("ItemName", "string"),
+                                                                    ("NumberSold", "string")]
