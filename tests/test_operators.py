@@ -169,3 +169,25 @@ def test_record_checks_and_inferred_fields(spark):
                                                                                   ("Discount", "double")]
     assert RC.inferred_fields(df, ["batch_no", "record_id"])[:3] == [("ItemId", "double"), ("ItemName", "string"),
                                                                     ("NumberSold", "string")]
+
+
+def test_refreshed_totals_equal_totals_over_all_rows(spark):
+    from lakeops.plans import layers as L
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        item = rnd.choice(["A", "A", "B", "C"])
+        t = BASE + timedelta(minutes=rnd.randrange(0, 3 * 24 * 60))
+        d = None if rnd.random() < 0.05 else t.strftime("%Y%m%d")
+        rows.append((d, t.hour, t, None if rnd.random() < 0.1 else rnd.randrange(0, 9), item))
+    silver = spark.createDataFrame(rows, "date string, hour int, inventory_time timestamp_ntz, quantity long, "
+                                         "item string")
+    marks = {"A": BASE + timedelta(days=1), "B": BASE + timedelta(days=2), "C": BASE}
+    older = spark.createDataFrame([r for r in rows if r[2] <= marks[r[4]]], silver.schema)
+    gold = spark.createDataFrame(L.daily_totals(older).collect(), L.GOLD_SCHEMA)
+    refreshed = L.upsert_totals(gold, L.refresh_totals(gold, silver))
+    want = {(r.item, r.date): (r.total_quantity, r.last_updated_at) for r in L.daily_totals(silver).collect()}
+    got = {(r.item, r.date): (r.total_quantity, r.last_updated_at) for r in refreshed.collect()}
+    assert got == want
+    again = L.upsert_totals(refreshed, L.refresh_totals(refreshed, silver))
+    assert {(r.item, r.date): (r.total_quantity, r.last_updated_at) for r in again.collect()} == want
