@@ -191,3 +191,19 @@ def test_refreshed_totals_equal_totals_over_all_rows(spark):
     assert got == want
     again = L.upsert_totals(refreshed, L.refresh_totals(refreshed, silver))
     assert {(r.item, r.date): (r.total_quantity, r.last_updated_at) for r in again.collect()} == want
+
+
+def test_keyed_state_ignores_a_repeated_last_commit(spark):
+    rnd = random.Random(5)
+    log = [(w, f"c{w // 50}", "delete" if rnd.random() < 0.2 else "upsert", f"u{rnd.randrange(20)}", "p/q/r",
+            float(rnd.randrange(4)), float(rnd.randrange(30))) for w in range(200)]
+    schema = ("write_id long, commit_time string, operation string, uuid string, partitionpath string, "
+              "ts double, fare double")
+    last = [r for r in log if r[1] == "c3"]
+
+    def state(rows):
+        df = spark.createDataFrame(rows, schema)
+        return {tuple(r) for r in K.state_as_of(df, ["uuid", "partitionpath"], "commit_time", "ts", "write_id",
+                                                "operation", ["ts", "fare"]).collect()}
+
+    assert state(log + last) == state(log)
