@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.llm.bpe import decode_ids, default_rank_file, encode_texts
+from lakeops.llm.quality_rules import judge_quality
 from lakeops.llm.repeats import cut_repeats
 from lakeops.llm.simhash import near_copy_groups
+from lakeops.llm.urls import judge_urls
 from lakeops.sources.tables import read_input
 
 WORD_GAPS = r"[\x20\x09-\x0D]+"
@@ -22,3 +25,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id among its near copies."""
     return near_copy_groups(read_input(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the host and path of its address, the rule that fits it and the verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_input(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: word, symbol and repetition counts, and whether the quality rules keep it."""
+    judged = judge_quality(read_input(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "character_divergence", "word_divergence")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Per document: number and digest of its token ids, and the digest of what they decode to."""
+    path = rank_file or default_rank_file()
+    coded = decode_ids(encode_texts(read_input(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
