@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable
 
 # Chunks remembered per worker process; beyond it the memory starts afresh.
-MEMORY = 400_000
+MEMORY = 600_000
 
 _UNCLEAR = re.compile(r" \s|\s ")
 _CLEAR_SPACE = re.compile(r"(?<=\S) (?=\S)")

@@ -9,7 +9,9 @@ from lakeops.llm.bpe import decode_ids, default_rank_file, encode_texts
 from lakeops.llm.quality_rules import judge_quality
 from lakeops.llm.repeats import cut_repeats
 from lakeops.llm.simhash import near_copy_groups
+from lakeops.llm.token_store import default_tokenizer_file, locate, read_ids, shard_starts, write_store
 from lakeops.llm.urls import judge_urls
+from lakeops.session import new_work_dir
 from lakeops.sources.tables import read_input
 
 WORD_GAPS = r"[\x20\x09-\x0D]+"
@@ -50,3 +52,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents into a token store; per document, its place by the index and the checksum of its ids."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    path = new_work_dir(spark, "token-store")
+    write_store(docs, path, tokenizer_file or default_tokenizer_file())
+    places = locate(docs.select("doc_id"), path).join(shard_starts(spark, path), ["shard", "page"])
+    sums = read_ids(spark, path).select("shard", "page", "start", F.crc32("ids").alias("ids_crc32"))
+    return places.join(sums, ["shard", "page", "start"]).select(
+        F.col("key").alias("doc_id"), (F.col("before") + F.col("start")).alias("start"), F.col("n").alias("n_tokens"), "ids_crc32")
