@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.bpe import decode_ids, default_rank_file, encode_texts
+from lakeops.llm.leaks import find_leaks
 from lakeops.llm.quality_rules import judge_quality
 from lakeops.llm.repeats import cut_repeats
 from lakeops.llm.simhash import near_copy_groups
@@ -63,3 +64,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     sums = read_ids(spark, path).select("shard", "page", "start", F.crc32("ids").alias("ids_crc32"))
     return places.join(sums, ["shard", "page", "start"]).select(
         F.col("key").alias("doc_id"), (F.col("before") + F.col("start")).alias("start"), F.col("n").alias("n_tokens"), "ids_crc32")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the item and how much of it."""
+    return find_leaks(read_input(spark, data_dir, "documents").select("doc_id", "text"), read_input(spark, data_dir, "benchmark"))

@@ -17,6 +17,10 @@ SPACES = b" \t\n\v\f\r"
 # Texts are handled in slices of about this many bytes; a longer text forms its own slice.
 SLICE_BYTES = 1 << 20
 
+# Bytes with A-Z lower-cased and ASCII signs turned into spaces, for comparing wording only.
+PLAIN = np.frombuffer(bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128))
+                      + bytes(range(128, 256)), dtype=np.uint8)
+
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(SPACES)] = False
 _BASE = 0x9E3779B97F4A7C17  # odd, and one less than it is not divisible by 4
@@ -74,17 +78,9 @@ class Words:
         """Number of words per row."""
         return np.diff(self.first)
 
-    def text(self, row: int, keep: np.ndarray | None = None) -> bytes:
-        """The row's words (those marked in ``keep``, if given) joined by single spaces."""
-        lo, hi = self.first[row], self.first[row + 1]
-        raw = self.data.tobytes() if len(self.first) == 2 else self.data[
-            self.starts[lo]:self.ends[hi - 1]].tobytes() if hi > lo else b""
-        words = raw.split()
-        return b" ".join(words if keep is None else [w for w, k in zip(words, keep, strict=True) if k])
-
 
-def find_words(column: pa.Array) -> Words:
-    """Words of a string or binary column; NULL has none."""
+def find_words(column: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Words of a string or binary column; NULL has none.  ``table``, if given, first replaces each byte."""
     big = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     if column.null_count:
         column = column.fill_null(b"" if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else "")
@@ -93,6 +89,7 @@ def find_words(column: pa.Array) -> Words:
     offsets = offsets.astype(np.int64)
     n = int(offsets[-1] - offsets[0])
     data = np.frombuffer(data_buffer, dtype=np.uint8, count=n, offset=int(offsets[0])) if n else np.zeros(0, np.uint8)
+    data = data if table is None else table[data]
     offsets = offsets - offsets[0]
     inside = _IS_WORD[data]
     edge = np.zeros(n + 1, dtype=bool)  # where a row begins, a word cannot go on
