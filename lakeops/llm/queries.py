@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from lakeops.llm.bpe import decode_ids, default_rank_file, encode_texts
 from lakeops.llm.leaks import find_leaks
+from lakeops.llm.quality_model import score_quality
 from lakeops.llm.quality_rules import judge_quality
 from lakeops.llm.repeats import cut_repeats
+from lakeops.llm.samples import is_held_out
 from lakeops.llm.simhash import near_copy_groups
 from lakeops.llm.token_store import default_tokenizer_file, locate, read_ids, shard_starts, write_store
+from lakeops.llm.toxicity import score_toxicity
 from lakeops.llm.urls import judge_urls
 from lakeops.session import new_work_dir
 from lakeops.sources.tables import read_input
@@ -69,3 +72,17 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, with the item and how much of it."""
     return find_leaks(read_input(spark, data_dir, "documents").select("doc_id", "text"), read_input(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is of good quality, by a network trained on labelled texts."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text", is_held_out("doc_id").alias("held_out"))
+    scored = score_quality(docs, read_input(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, by a classifier trained on weak labels."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text", is_held_out("doc_id").alias("held_out"))
+    scored = score_toxicity(docs, read_input(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
