@@ -1,7 +1,7 @@
 """Byte-level BPE as a finite-state transducer, and streaming decoding.
 
-The merges never run over a text.  They only answer, once per pair, whether two tokens
-can stand next to each other.  From that follows the last token of every prefix of a
+The merges never run over a text.  They only answer whether two tokens can stand next to
+each other.  From that follows the last token of every prefix of a
 piece, so reading a piece is a walk: each byte leads from one state to the next and may emit
 tokens.  A state remembers the bytes that a longer token could still swallow; tokens before
 them are final and leave at once, so output lags by less than the longest token.  States
@@ -26,7 +26,8 @@ from lakeops.llm.frames import packed, ship_package, unpacked
 
 # How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
+MAX_STATES = 300_000
+_NEVER = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,10 +36,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
 
 
-def merged(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Tokens after always merging the neighbours whose union has the lowest rank, leftmost first."""
+def merged(data: bytes, ranks: dict[bytes, int], until: int = 1) -> list[bytes]:
+    """Tokens after always merging the neighbours whose union has the lowest rank, leftmost first; stops at ``until`` tokens."""
     parts = [data[i:i + 1] for i in range(len(data))]
-    while len(parts) > 1:
+    while len(parts) > until:
         rank, i = min((ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True)))
         if rank == 1 << 40:
             break
@@ -62,6 +63,7 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
+        self._parts: dict[bytes, tuple[tuple, tuple]] = {}
         self._open = {token[:n] for token in ranks for n in range(1, len(token))}
         self._reset()
 
@@ -69,9 +71,43 @@ class Transducer:
         self._start = _State(b"", ((0, b"", ()),))
         self._states = {(b"", self._start.paths): self._start}
 
+    def _edges(self, token: bytes) -> tuple[tuple, tuple]:
+        """The parts that begin, and those that end, ``token`` while it is merged: (part, made at, gone at).
+
+        Times are ranks: a merge happens once all lower ones have.  A token that its own
+        merges do not make has no parts.
+        """
+        known = self._parts.get(token)
+        if known is None:
+            if len(token) == 1:
+                known = (((token, -1, _NEVER),),) * 2
+            else:
+                split = merged(token, self._ranks, 2)
+                sides = [self._edges(part) for part in split]
+                if len(split) != 2 or split[0] + split[1] not in self._ranks or not all(s[0] for s in sides):
+                    known = ((), ())
+                else:
+                    made = max(self._ranks[token], sides[0][0][0][1], sides[1][0][0][1])
+                    known = tuple(((token, made, _NEVER), *[(p, a, min(b, made)) for p, a, b in sides[i][i]]) for i in (0, 1))
+            self._parts[token] = known
+        return known
+
     def _fits(self, before: bytes, token: bytes) -> bool:
-        """Whether the merges leave ``token`` whole and apart from the token before it."""
-        return merged(before + token, self._ranks) == ([before, token] if before else [token])
+        """Whether the merges leave ``token`` whole and apart from the token before it.
+
+        They do unless a part ending one and a part beginning the other exist together
+        and merge before either grows.
+        """
+        begins = self._edges(token)[0]
+        if not before or not begins:
+            return bool(begins)
+        ranks = self._ranks
+        for left, left_made, left_gone in self._edges(before)[1]:
+            for right, right_made, right_gone in begins:
+                rank = ranks.get(left + right)
+                if rank is not None and max(rank, left_made, right_made) < left_gone and max(rank, left_made, right_made) <= right_gone:
+                    return False
+        return True
 
     def _arc(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         seen = state.pending + bytes((byte,))
