@@ -20,12 +20,12 @@ FRACTION_KINDS = ("DOUBLE", "FLOAT")
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one well-formed JSON object, else NULL.
 
-    White space around the object is allowed.  Binary input is decoded as UTF-8.
+    White space around the object is allowed.  Binary input that is not UTF-8 gives NULL.
     """
     s = text.cast("string")
     # Valid JSON whose first non-blank character is '{' is an object; checking the
     # text is far cheaper than describing the parsed value.
-    return F.when(s.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(s))
+    return F.when(F.is_valid_utf8(s) & s.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(s))
 
 
 def _path(name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted reading-time text: date, a space or 'T', time, and up to six fraction digits.
-READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Labels of the sign of quantity minus next quantity.
 RISE, NO_CHANGE, DROP = "rise", "no_change", "drop"
@@ -44,5 +44,6 @@ def rise_or_drop(difference: Column) -> Column:
 
 
 def hour_bucket(ts: Column) -> Column:
-    """Calendar hour of a timestamp as ``yyyy-MM-dd-HH``; NULL for NULL."""
-    return F.date_format(ts, "yyyy-MM-dd-HH")
+    """Calendar hour of a timestamp without zone as ``yyyy-MM-dd-HH``, whatever the session's zone; NULL for NULL."""
+    text = ts.cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("-"), F.substring(text, 12, 2))

@@ -24,7 +24,8 @@ def next_in_order(df: DataFrame, group_cols: list[str], time_col: str, tie_col:
     interchangeable, as in any ``lead`` over a non-unique order.
     """
     t, q = F.col(time_col), F.col(tie_col)
-    rows = (df.withColumn(_BT, F.date_trunc(bucket_unit, t))
+    unit_end = {"minute": 16, "hour": 13, "day": 10}[bucket_unit]  # in the text of a timestamp, which no session zone changes
+    rows = (df.withColumn(_BT, F.substring(t.cast("string"), 1, unit_end))
               .withColumn(_BQ, F.when(t.isNull(), q))
               .withColumn(_SENT, F.lit(0)))
     bucket = group_cols + [_BT, _BQ]

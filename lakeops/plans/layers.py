@@ -12,8 +12,10 @@ All functions here take and return DataFrames; the stored-table steps take paths
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,6 +333,11 @@ class LayerPaths:
         self.arrivals = self.arrivals or f"{self.root}/_arrivals"
         self.arrival_items = self.arrival_items or f"{self.root}/_arrival_items"
 
+    @property
+    def progress(self) -> str:
+        """Log of finished steps, which later runs continue from."""
+        return f"{self.root}/_progress"
+
 
 @dataclass
 class LayeredRun:
@@ -338,33 +345,52 @@ class LayeredRun:
 
     The first batch bootstraps the refined table from the seed item at the seed hour
     and the totals from the seed item; each later batch extends both incrementally,
-    rewriting only the partitions that change.
+    rewriting only the partitions that change.  Progress is kept next to the tables, so any
+    step can run in a process of its own: a refresh takes in every batch not yet refined.
     """
     spark: SparkSession
     paths: LayerPaths
     allowed: list[str]
     seed_item: str
     seed_hour: int
-    batches_done: int = 0
-    marks_cover_raw: bool = False
 
     @property
     def item_bound(self) -> int:
         return len(self.allowed)
 
+    def last(self, step: str) -> int:
+        """Number of the last batch that finished ``step`` ('ingested', 'seeded' or 'refined'), 0 if none did."""
+        try:
+            log = self.spark.read.schema("step string, batch int").parquet(self.paths.progress)
+            return log.filter(F.col("step") == step).agg(F.max("batch")).first()[0] or 0
+        except AnalysisException:
+            return 0
+
+    def _finish(self, step: str, batch: int) -> None:
+        (self.spark.createDataFrame([(step, batch)], "step string, batch int").coalesce(1)
+             .write.mode("append").parquet(self.paths.progress))
+
     def _stage(self, name: str) -> str:
-        return f"{self.paths.staging}/{name}-{self.batches_done}"
+        return f"{self.paths.staging}/{name}-{self.last('ingested')}-{uuid.uuid4().hex[:8]}"
 
-    def ingest(self, messages: DataFrame) -> None:
+    def ingest(self, messages: DataFrame, batch: int | None = None) -> None:
         """Parse one batch of messages once: keep the batch's raw rows, append them to the
-        raw table and note which items arrived with a reading time."""
-        batch = self.batches_done + 1
+        raw table and note which items arrived with a reading time.
+
+        ``batch`` numbers the batches from 1 and defaults to the next one.  Ingesting a
+        finished batch again changes nothing.
+        """
+        done = self.last("ingested")
+        batch = batch or done + 1
+        if batch <= done:
+            return
         landed = f"{self.paths.arrivals}/batch={batch}"
         raw_readings(messages, self.allowed).write.mode("overwrite").parquet(landed)
         rows = self.spark.read.schema(BRONZE_SCHEMA).parquet(landed)
         partitioned_write(rows, self.paths.bronze, LAYER_PARTITIONS, mode="append")
         (rows.filter(F.col("inventory_time").isNotNull()).select("item").distinct()
              .withColumn("batch_no", F.lit(batch)).write.mode("append").parquet(self.paths.arrival_items))
+        self._finish("ingested", batch)
 
     def _arrived(self) -> DataFrame:
         schema = declared(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
@@ -374,29 +400,27 @@ class LayeredRun:
     def refresh_input(self, prior: DataFrame) -> DataFrame:
         """Raw rows a refresh must consider.
 
-        After an incremental refresh every stored reading of a refined item is at or
-        below the item's mark, so only the new batch can add rows for those items;
+        After an incremental refresh every reading then stored of a refined item is at or
+        below the item's mark, so only batches not yet refined can add rows for those items;
         earlier batches are read only for items the refined table has not seen yet.
         Right after the seed (which keeps one hour of one item) all raw rows are read.
         """
-        if not self.marks_cover_raw:
+        refined = self.last("refined")
+        if not refined:
             return read_bronze(self.spark, self.paths.bronze)
-        batch = self.batches_done + 1
-        known = [r[0] for r in prior.select("item").distinct().limit(len(self.allowed) + 1).collect()]
-        earlier = (self.spark.read.parquet(self.paths.arrival_items)
-                   .filter((F.col("batch_no") < batch) & ~F.col("item").isin(known))
-                   .select("item").distinct().limit(len(self.allowed) + 1).collect())
         arrived = self._arrived()
-        wanted = F.col("batch") == batch
-        if earlier:
-            wanted = wanted | F.col("item").isin([r[0] for r in earlier])
-        return arrived.filter(wanted).select(*BRONZE_COLS)
+        rows = arrived.filter(F.col("batch") > refined)
+        unseen = (self.spark.read.parquet(self.paths.arrival_items).filter(F.col("batch_no") <= refined)
+                  .select("item").distinct().join(prior.select("item").distinct(), "item", "left_anti"))
+        if not unseen.isEmpty():
+            rows = rows.unionByName(arrived.filter(F.col("batch") <= refined).join(unseen, "item", "left_semi"))
+        return rows.select(*BRONZE_COLS)
 
     def bootstrap_silver(self) -> None:
-        self.marks_cover_raw = False
         raw = read_bronze(self.spark, self.paths.bronze)
         partitioned_write(silver_bootstrap(raw, self.seed_item, self.seed_hour), self.paths.silver,
                           LAYER_PARTITIONS, mode="overwrite")
+        self._finish("seeded", self.last("ingested"))
 
     def bootstrap_gold(self) -> None:
         silver = read_silver(self.spark, self.paths.silver)
@@ -405,10 +429,10 @@ class LayeredRun:
 
     def refresh_silver(self) -> DataFrame:
         """Extend the refined table in place; returns the staged changes with their action."""
-        spark = self.spark
+        spark, batch = self.spark, self.last("ingested")
         prior = read_silver(spark, self.paths.silver)
         marks = high_water_mark(prior, ["item"], "inventory_time").withColumn(
-            "batch_no", F.lit(self.batches_done + 1))
+            "batch_no", F.lit(batch))
         marks.write.mode("append").parquet(self.paths.marks)
 
         raw = self.refresh_input(prior)
@@ -425,7 +449,7 @@ class LayeredRun:
         new_parts = apply_silver_changes(in_touched, split, self.item_bound)
         replace_partitions_staged(spark, new_parts, self.paths.silver, LAYER_PARTITIONS,
                                   self._stage("refined"), SILVER_SCHEMA)
-        self.marks_cover_raw = True
+        self._finish("refined", batch)
         return changes
 
     def refresh_gold(self, inserted: DataFrame) -> None:
@@ -453,13 +477,16 @@ class LayeredRun:
         self.refresh_gold(changes.filter(F.col("action") == "insert").drop("action"))
         return changes
 
+    def update(self) -> None:
+        """Seed the refined and totals tables if they are not there yet, else refresh them."""
+        if self.last("seeded"):
+            self.refresh()
+        else:
+            self.bootstrap()
+
     def run_batch(self, messages: DataFrame) -> None:
         self.ingest(messages)
-        if self.batches_done == 0:
-            self.bootstrap()
-        else:
-            self.refresh()
-        self.batches_done += 1
+        self.update()
 
     def marks_table(self) -> DataFrame:
         """Per refresh, each item's latest refined time just before it, with the refresh's batch_no."""

@@ -192,7 +192,7 @@ def _run(spark, data_dir, name, batches: int, cuts=BATCH_CUTS, seed_item=SEED_IT
     msgs = _messages(spark, data_dir)
     for start, end in L.batch_bounds(cuts)[:batches]:
         run.ingest(L.messages_between(msgs, start, end))
-        if run.batches_done == 0:
+        if not run.last("seeded"):
             run.bootstrap_silver()
             if gold:
                 run.bootstrap_gold()
@@ -200,7 +200,6 @@ def _run(spark, data_dir, name, batches: int, cuts=BATCH_CUTS, seed_item=SEED_IT
             run.refresh()
         else:
             run.refresh_silver()
-        run.batches_done += 1
     return run
 
 
@@ -224,7 +223,6 @@ def silver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     (s1, e1), (s2, e2) = L.batch_bounds(BATCH_CUTS)[:2]
     run.ingest(L.messages_between(msgs, s1, e1))
     run.bootstrap_silver()
-    run.batches_done = 1
     run.ingest(L.messages_between(msgs, s2, e2))
     return run.refresh_silver()
 
@@ -299,6 +297,34 @@ def layered_inventory_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_gold(spark, run.paths.gold)
 
 
+def layered_run_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and day, the layers' final state when every step is a run of its own and two go wrong.
+
+    Batch 2 is ingested twice and batch 3 is never refined; the refresh after batch 4
+    catches up from what is stored.
+    """
+    codes, root, msgs = _allowed(spark, data_dir, None), new_work_dir(spark, "layered-restarts"), _messages(spark, data_dir)
+
+    def run() -> L.LayeredRun:
+        return L.LayeredRun(spark, L.LayerPaths(root), codes, SEED_ITEM, SEED_HOUR)
+
+    batches = [L.messages_between(msgs, start, end) for start, end in L.batch_bounds(BATCH_CUTS)]
+    for number, refined in ((1, True), (2, False), (2, True), (3, False), (4, True)):
+        run().ingest(batches[number - 1], number)
+        if refined:
+            run().update()
+    paths, keys = run().paths, ["item", "date"]
+    raw = L.read_bronze(spark, paths.bronze).groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_readings"))
+    refined = L.read_silver(spark, paths.silver).groupBy(*keys).agg(F.count(F.lit(1)).alias("refined_readings"))
+    totals = L.read_gold(spark, paths.gold)
+    rows = (raw.unionByName(refined, allowMissingColumns=True)
+               .unionByName(totals.select(*keys, "total_quantity", "last_updated_at"), allowMissingColumns=True))
+    return rows.groupBy(*keys).agg(
+        F.coalesce(F.max("raw_readings"), F.lit(0)).alias("raw_readings"),
+        F.coalesce(F.max("refined_readings"), F.lit(0)).alias("refined_readings"),
+        F.max("total_quantity").alias("total_quantity"), F.max("last_updated_at").alias("last_updated_at"))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw, refined and totals tables after the layered run."""
     run = _layered(spark, data_dir, "layered-counts")

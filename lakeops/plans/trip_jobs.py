@@ -59,7 +59,7 @@ class TripTable:
     def compact(self, upto: str | None = None) -> DataFrame:
         """Write the live records as the snapshot, partitioned by path level; returns it read back."""
         levels = F.split(F.col("partitionpath"), "/", 3)
-        snap = self.state(upto).select(*TABLE_COLS, *[levels.getItem(i).alias(n) for i, n in enumerate(LEVELS)])
+        snap = self.state(upto).select(*TABLE_COLS, *[F.get(levels, F.lit(i)).alias(n) for i, n in enumerate(LEVELS)])
         partitioned_write(snap, self.snapshot_path, LEVELS, mode="overwrite")
         return self.snapshot()
 

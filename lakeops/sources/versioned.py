@@ -9,6 +9,7 @@ tables use the commit-log layout in ``lakeops.operators.keyed`` instead.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +22,15 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.version = -1
+        self.version = self._last_version()
+
+    def _last_version(self) -> int:
+        """The last committed version of a table already stored at the path, else -1."""
+        try:
+            last = self.spark.read.schema("version bigint, operation string").parquet(self.log_path).agg(F.max("version")).first()[0]
+        except AnalysisException:
+            return -1
+        return -1 if last is None else last
 
     @property
     def log_path(self) -> str:

@@ -75,6 +75,24 @@ def test_layered_run_true_totals_and_refined_rows(spark, layered):
     assert _totals(spark, run.paths.gold) == expected_totals[-1]
 
 
+def test_separate_runs_catch_up_and_ignore_a_repeated_ingest(spark, layered):
+    for b, rows in enumerate(BATCHES):
+        for _ in range(2):  # each step knows only the stored tables; every ingest is repeated
+            L.LayeredRun(spark, layered.paths, layered.allowed, "MILK", 9).ingest(_msgs(spark, b + 1, rows, 100 * b), b + 1)
+        if b != 2:  # this refresh is missed
+            L.LayeredRun(spark, layered.paths, layered.allowed, "MILK", 9).update()
+    assert L.read_bronze(spark, layered.paths.bronze).count() == 11
+    assert _totals(spark, layered.paths.gold) == {("MILK", "20180831"): 38, ("BUTTER", "20180831"): 7, ("MILK", "20180901"): 12}
+
+
+def test_reopened_inventory_keeps_its_versions(spark):
+    path = tempfile.mkdtemp(prefix="lakeops-inv-")
+    VersionedTable(spark, path, INV).commit(spark.createDataFrame([(1, "Pen", 3)], INV), "create")
+    again = VersionedTable(spark, path, INV)
+    assert again.commit(spark.createDataFrame([(2, "Ink", 4)], INV), "overwrite") == 1
+    assert [[r.ItemId for r in again.as_of(v).collect()] for v in (0, 1)] == [[1], [2]]
+
+
 def test_original_totals_rule(spark, layered):
     run = layered
     run.run_batch(_msgs(spark, 1, BATCHES[0], 0))
@@ -85,7 +103,6 @@ def test_original_totals_rule(spark, layered):
         if b is not None:
             run.ingest(_msgs(spark, b + 1, BATCHES[b], 100 * b))
             run.refresh_silver()
-            run.batches_done += 1
         silver = L.read_silver(spark, run.paths.silver)
         gold = spark.createDataFrame(L.upsert_totals(gold, L.add_latest_totals(gold, silver)).collect(), L.GOLD_SCHEMA)
         seen.append({(r.item, r.date): r.total_quantity for r in gold.collect()})
