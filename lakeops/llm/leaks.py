@@ -53,7 +53,9 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, logs = words.values.to_numpy().view(np.uint64), chances.values.to_numpy()
             seeds, at = windows(hashes, np.array([0, len(hashes)]), SEED_WORDS)
             total = np.concatenate([[0.0], np.cumsum(logs)])
-            rare = np.unique(seeds[total[at + SEED_WORDS] - total[at] <= np.log(MAX_CHANCE)])
+            chance = total[at + SEED_WORDS] - total[at]
+            limit = max(np.log(MAX_CHANCE), np.median(chance)) if len(at) else 0.0  # an item's rarer half always serves
+            rare = np.unique(seeds[chance <= limit + 1e-9])
             yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(rare), item.type), pa.array(rare.view(np.int64))],
                                              names=["item", "seed"])
 

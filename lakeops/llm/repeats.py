@@ -88,7 +88,7 @@ def _count_anchors(size: int) -> Callable:
                 if not len(at):
                     continue
                 begins = np.ones(len(at), dtype=bool)  # one count for neighbouring windows with one anchor
-                begins[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)
+                begins[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1) | np.isin(at[1:], words.first)
                 cells.append(_cells(anchor[begins]).ravel())
                 held += len(cells[-1])
                 if held > _FLUSH_CELLS:
