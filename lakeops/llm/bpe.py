@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from lakeops.llm.frames import packed, ship_package, unpacked
 
 # How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 300_000
+MAX_STATES = 200_000
 _NEVER = 1 << 62
 
 
@@ -180,30 +182,33 @@ class Utf8Stream:
 
 def decode_stream(ids: Iterable[int], tokens: list[bytes], step: int = 4096) -> Iterator[bytes]:
     """The text of a stream of ids, in parts that never cut a character in two."""
-    stream, waiting = Utf8Stream(), []
-    for i in ids:
-        waiting.append(tokens[i])
-        if len(waiting) == step:
-            yield stream.feed(b"".join(waiting))
-            waiting = []
-    yield stream.feed(b"".join(waiting)) + stream.end()
-
-
-@lru_cache(maxsize=2)
-def _tools(path: str) -> tuple[ChunkEncoder, list[bytes]]:
-    """Encoder and token bytes of a rank file, kept for the life of a worker process."""
-    ranks = read_ranks(path)
-    transducer, pieces = Transducer(ranks), regex.compile(SPLIT_PATTERN)
+    stream, ids = Utf8Stream(), iter(ids)
+    while part := list(islice(ids, step)):
+        yield stream.feed(b"".join([tokens[i] for i in part]))
+    yield stream.end()
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ChunkEncoder:
+    """Encoder of a rank file, kept for the life of a worker process."""
+    transducer, pieces = Transducer(read_ranks(path)), regex.compile(SPLIT_PATTERN)
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
         for chunk in chunks:
             ids = [i for piece in pieces.findall(chunk) for i in transducer.encode(piece.encode())]
-            yield np.array(ids, dtype="<i4").tobytes()
+            yield array("i", ids).tobytes()
 
+    return ChunkEncoder(encode)
+
+
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> list[bytes]:
+    """Bytes of each token id."""
+    ranks = read_ranks(path)
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return ChunkEncoder(encode), tokens
+    return tokens
 
 
 def _lists(parts: list[bytes]) -> pa.Array:
@@ -230,7 +235,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     ship_package(docs.sparkSession)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, _ = _tools(rank_file)
+        encoder = _encoder(rank_file)
         raw = texts.to_pylist()
         return _lists([encoder(t.decode("utf-8", "replace")) if t else b"" for t in raw])
 
@@ -245,7 +250,7 @@ def decode_ids(coded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFr
     ship_package(coded.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
-        _, tokens = _tools(rank_file)
+        tokens = _tokens(rank_file)
         return pa.array([b"".join(decode_stream(i.values.to_numpy().tolist(), tokens)) if i.is_valid else b"" for i in ids],
                         pa.binary())
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-# Chunks remembered per worker process; beyond it the memory starts afresh.
-MEMORY = 600_000
+# Chunks remembered per worker process; beyond it those not seen lately are forgotten.
+MEMORY = 300_000
 
 _UNCLEAR = re.compile(r" \s|\s ")
 _CLEAR_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -24,6 +24,7 @@ class ChunkEncoder:
         self._encode = encode
         self._memory = memory
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         """Ids of a whole text, packed as ``encode`` packs them."""
@@ -31,11 +32,15 @@ class ChunkEncoder:
             return b""
         unclear = text[0] == " " or text[-1] == " " or _UNCLEAR.search(text)
         first, *rest = _CLEAR_SPACE.split(text) if unclear else text.split(" ")
-        known = self._known
-        new = [c for c in set(rest) if c not in known]
-        if len(known) + len(new) > self._memory:
-            known.clear()
-            new = list(set(rest))
+        if len(self._known) > self._memory // 2:
+            self._known, self._older = {}, self._known
+        known, older, new = self._known, self._older, []
+        for chunk in set(rest).difference(known):
+            ids = older.get(chunk)
+            if ids is None:
+                new.append(chunk)
+            else:
+                known[chunk] = ids
         encoded = list(self._encode([first, *[" " + c for c in new]]))
         known.update(zip(new, encoded[1:], strict=True))
         return encoded[0] + b"".join(map(known.__getitem__, rest))
