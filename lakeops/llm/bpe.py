@@ -11,11 +11,11 @@ and arcs are made when first needed and shared by all texts of a worker process.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -112,24 +112,31 @@ class Transducer:
         return True
 
     def _arc(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        seen = state.pending + bytes((byte,))
-        for start, last, tokens in state.paths:  # the one token that can end here
+        seen, here, paths = state.pending + bytes((byte,)), None, []
+        for path in state.paths:
+            start, last, tokens = path
             token = seen[start:]
-            if token in self._ranks and self._fits(last, token):
-                here = (len(seen), token, (*tokens, self._ranks[token]))
-                break
-        else:
+            if here is None:  # the one token that can end here
+                rank = self._ranks.get(token)
+                if rank is not None and self._fits(last, token):
+                    here = (len(seen), token, (*tokens, rank))
+            if token in self._open:
+                paths.append(path)
+        if here is None:
             raise ValueError(f"no token for byte {byte}")
-        paths = [p for p in state.paths if seen[p[0]:] in self._open] + [here]
-        final = 0  # tokens that all open paths share
-        while all(len(p[2]) > final and p[2][final] == here[2][final] for p in paths):
-            final += 1
+        ends, final = here[2], len(here[2])  # tokens that all open paths share are final
+        for _, _, tokens in paths:
+            shared = 0
+            while shared < min(final, len(tokens)) and tokens[shared] == ends[shared]:
+                shared += 1
+            final = shared
+        paths.append(here)
         cut = paths[0][0]
         key = (seen[cut:], tuple((start - cut, last, tokens[final:]) for start, last, tokens in paths))
         to = self._states.get(key)
         if to is None:
             to = self._states[key] = _State(*key)
-        arc = state.arcs[byte] = (to, here[2][:final])
+        arc = state.arcs[byte] = (to, ends[:final])
         return arc
 
     def encode(self, piece: bytes) -> list[int]:
@@ -180,17 +187,18 @@ class Utf8Stream:
         return rest
 
 
-def decode_stream(ids: Iterable[int], tokens: list[bytes], step: int = 4096) -> Iterator[bytes]:
-    """The text of a stream of ids, in parts that never cut a character in two."""
-    stream, ids = Utf8Stream(), iter(ids)
-    while part := list(islice(ids, step)):
-        yield stream.feed(b"".join([tokens[i] for i in part]))
+def decode_stream(ids: np.ndarray, tokens: np.ndarray, step: int = 1 << 16) -> Iterator[bytes]:
+    """The text of a stream of ids, in parts that never cut a character in two; ``tokens`` holds the bytes of each id."""
+    stream = Utf8Stream()
+    for lo in range(0, len(ids), step):
+        yield stream.feed(b"".join(tokens[ids[lo:lo + step]].tolist()))
     yield stream.end()
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> ChunkEncoder:
     """Encoder of a rank file, kept for the life of a worker process."""
+    gc.set_threshold(200_000)  # states live long, so looking for garbage after every few of them is wasted
     transducer, pieces = Transducer(read_ranks(path)), regex.compile(SPLIT_PATTERN)
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
@@ -202,10 +210,10 @@ def _encoder(path: str) -> ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _tokens(path: str) -> list[bytes]:
+def _tokens(path: str) -> np.ndarray:
     """Bytes of each token id."""
     ranks = read_ranks(path)
-    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    tokens = np.full(max(ranks.values(), default=-1) + 1, b"", dtype=object)
     for token, rank in ranks.items():
         tokens[rank] = token
     return tokens
@@ -251,7 +259,7 @@ def decode_ids(coded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFr
 
     def decode(ids: pa.Array) -> pa.Array:
         tokens = _tokens(rank_file)
-        return pa.array([b"".join(decode_stream(i.values.to_numpy().tolist(), tokens)) if i.is_valid else b"" for i in ids],
+        return pa.array([b"".join(decode_stream(i.values.to_numpy(), tokens)) if i.is_valid else b"" for i in ids],
                         pa.binary())
 
     names = {"ids": ids_col}
