@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,21 @@ def _encoder(path: str) -> tuple[ChunkEncoder, int]:
 
     tokenizer = Tokenizer.from_file(path)
     width = 2 if tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that start with a space, which the file writes as "Ġ"
+    opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=f"<u{width}")
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        for lo in range(0, len(chunks), 1000):
-            for e in tokenizer.encode_batch_fast(chunks[lo:lo + 1000], add_special_tokens=False):
-                yield np.array(e.ids, dtype=f"<u{width}").tobytes()
+        # Chunks whose only space is their first character are encoded many at a time and told apart by it.
+        for together, group in groupby(chunks, lambda c: c.rfind(" ") == 0 and len(c) > 1):
+            for part in batched(group, 100 if together else 1):
+                ids = ids_of("".join(part))
+                starts = (np.flatnonzero(opens[ids]) * width).tolist() if together else [0]
+                packed_ids = ids.tobytes()
+                yield from [packed_ids[lo:hi] for lo, hi in zip(starts, [*starts[1:], len(packed_ids)], strict=True)]
 
     return ChunkEncoder(encode), width
 
