@@ -41,17 +41,13 @@ def precombine(rows: DataFrame, keys: list[str], order: list[str], carry: list[s
 
 
 def state_as_of(log: DataFrame, keys: list[str], commit_col: str, ts_col: str, tiebreak: str,
-                op_col: str, payload: list[str], upto: str | None = None,
-                first_commit_only: bool = False) -> DataFrame:
+                op_col: str, payload: list[str], upto: str | None = None) -> DataFrame:
     """Live records after replaying commits up to ``upto`` (inclusive), one row per key.
 
     The result has the keys, ``payload`` and ``_commit_time`` (the instant of the
     record's last write).
     """
     rows = accepted(log, keys)
-    if first_commit_only:
-        first = rows.agg(F.min(commit_col)).first()[0]
-        rows = rows.filter(F.col(commit_col) == F.lit(first))
     if upto is not None:
         rows = rows.filter(F.col(commit_col) <= F.lit(upto))
     carry = [c for c in payload if c != ts_col] + [op_col]
@@ -60,12 +56,10 @@ def state_as_of(log: DataFrame, keys: list[str], commit_col: str, ts_col: str, t
     return live.select(*keys, *payload, F.col(commit_col).alias("_commit_time"))
 
 
-def commit_instants(log: DataFrame, commit_col: str, limit: int = 1_000_000) -> list[str]:
-    """Distinct commit instants, ascending (a small list: one entry per commit)."""
-    rows = log.select(commit_col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("too many commits to list on the driver")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def nth_instant(log: DataFrame, commit_col: str, version: int) -> str | None:
+    """The commit instant with 0-based rank ``version``, None if there are fewer."""
+    found = log.select(commit_col).filter(F.col(commit_col).isNotNull()).distinct().orderBy(commit_col).offset(version).first()
+    return found[0] if found else None
 
 
 def next_instant(last: str) -> str:
@@ -85,22 +79,22 @@ def incremental_pull(snapshot: DataFrame, begin: str) -> DataFrame:
     return snapshot.filter(F.col("_commit_time") > F.lit(begin))
 
 
-def changes_between(before: DataFrame, after: DataFrame, keys: list[str], value_col: str) -> DataFrame:
-    """Records whose last-write commit differs between two states: insert, update or delete."""
-    a = before.select(*keys, F.col(value_col).alias(value_col + "_before"),
-                      F.col("_commit_time").alias("commit_before"), F.lit(True).alias("_in_a"))
-    b = after.select(*keys, F.col(value_col).alias(value_col + "_after"),
-                     F.col("_commit_time").alias("commit_after"), F.lit(True).alias("_in_b"))
-    j = a.join(b, keys, "full_outer").filter(~F.col("commit_before").eqNullSafe(F.col("commit_after")))
-    change = (F.when(F.col("_in_a").isNull(), "insert").when(F.col("_in_b").isNull(), "delete")
-              .otherwise("update"))
-    return j.select(*keys, change.alias("change"), value_col + "_before", value_col + "_after",
-                    "commit_before", "commit_after")
+def changes_between(log: DataFrame, keys: list[str], commit_col: str, ts_col: str, tiebreak: str, op_col: str,
+                    value_col: str, begin: str, end: str) -> DataFrame:
+    """Records whose last-write commit differs between the states as of two instants: insert, update or delete.
 
-
-def delete_keys(snapshot: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Records except those whose keys all equal a listed pair."""
-    return snapshot.join(pairs.select(*keys).distinct(), keys, "left_anti")
+    Both states come from one partial aggregate over the log.
+    """
+    order = F.struct(F.col(commit_col), F.col(ts_col).isNotNull().alias("has_ts"), F.col(ts_col), F.col(tiebreak),
+                     F.col(op_col), F.col(value_col))
+    won = accepted(log, keys).filter(F.col(commit_col) <= F.lit(max(begin, end))).groupBy(*keys).agg(*[
+        F.max(F.when(F.col(commit_col) <= F.lit(at), order)).alias(name) for name, at in (("_a", begin), ("_b", end))])
+    live = won.select(*keys, *[F.when(F.col(f"{s}.{op_col}") != DELETE, F.col(s)).alias(s) for s in ("_a", "_b")])
+    old, new = F.col(f"_a.{commit_col}"), F.col(f"_b.{commit_col}")
+    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return live.filter(~old.eqNullSafe(new)).select(
+        *keys, change.alias("change"), F.col(f"_a.{value_col}").alias(value_col + "_before"),
+        F.col(f"_b.{value_col}").alias(value_col + "_after"), old.alias("commit_before"), new.alias("commit_after"))
 
 
 def commit_history(log: DataFrame, keys: list[str], commit_col: str, op_col: str) -> DataFrame:

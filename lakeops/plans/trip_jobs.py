@@ -15,8 +15,7 @@ from pyspark.sql.window import Window
 from lakeops.operators import keyed as K
 from lakeops.session import new_work_dir
 from lakeops.sources.schemas import declared
-from lakeops.sources.tables import partition_glob_scan as glob_scan
-from lakeops.sources.tables import partitioned_write, read_input
+from lakeops.sources.tables import matching_partitions, partitioned_write, read_input
 
 KEYS = ["uuid", "partitionpath"]
 PAYLOAD = ["ts", "rider", "driver", "fare", "begin_lon", "begin_lat", "end_lon", "end_lat"]
@@ -26,6 +25,9 @@ FARE_THRESHOLD = 20.0
 LOG_SCHEMA = declared("write_id bigint, operation string, uuid string, partitionpath string, ts double, "
                       "rider string, driver string, fare double, begin_lon double, begin_lat double, "
                       "end_lon double, end_lat double, commit_time string")
+SNAPSHOT_SCHEMA = declared("uuid string, partitionpath string, ts double, rider string, driver string, fare double, "
+                           "begin_lon double, begin_lat double, end_lon double, end_lat double, _commit_time string, "
+                           "zone string, land string, town string")
 
 
 class TripTable:
@@ -64,13 +66,12 @@ class TripTable:
         return self.snapshot()
 
     def snapshot(self) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path).select(*TABLE_COLS)
+        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path).select(*TABLE_COLS)
 
     def glob(self, pattern: str) -> DataFrame:
         """Snapshot records under partition folders matching a ``level/level/level`` glob."""
-        parts = pattern.strip("/").split("/")
-        folders = "/".join(f"{n}={p}" for n, p in zip(LEVELS, parts))
-        got = glob_scan(self.spark, self.snapshot_path, folders)
+        stored = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path)
+        got = matching_partitions(stored, LEVELS, pattern)
         return got.filter(F.size(F.split("partitionpath", "/")) == len(LEVELS)).select(*TABLE_COLS)
 
 
@@ -78,6 +79,11 @@ def _log(spark, data_dir) -> DataFrame:
     return read_input(spark, data_dir, "trip_commits")
 
 
+def _state(spark: SparkSession, data_dir: str, upto: str | None = None) -> DataFrame:
+    """Live records after all commits, or those up to an instant, straight from the write log."""
+    return K.state_as_of(_log(spark, data_dir), KEYS, "commit_time", "ts", "write_id", "operation", PAYLOAD, upto=upto)
+
+
 def _loaded(spark, data_dir, name) -> TripTable:
     t = TripTable(spark, new_work_dir(spark, name))
     t.write_commits(_log(spark, data_dir))
@@ -87,9 +93,8 @@ def _loaded(spark, data_dir, name) -> TripTable:
 def trips_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table started from its first commit only: one row per record, NULL keys rejected."""
     log = _log(spark, data_dir)
-    first = K.commit_instants(log, "commit_time")[:1]
     t = TripTable(spark, new_work_dir(spark, "trips-load"))
-    t.write_commits(log.filter(F.col("commit_time").isin(first)))
+    t.write_commits(log.filter(F.col("commit_time") == K.nth_instant(log, "commit_time", 0)))
     return t.compact()
 
 
@@ -101,14 +106,14 @@ def trips_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-commit table minus every (uuid, partitionpath) listed by a delete row of the log."""
     log = _log(spark, data_dir)
-    instants = K.commit_instants(log, "commit_time")
+    first, last = log.agg(F.min("commit_time"), F.max("commit_time")).first()
     t = TripTable(spark, new_work_dir(spark, "trips-delete"))
-    t.write_commits(log.filter(F.col("commit_time") == instants[0]))
+    t.write_commits(log.filter(F.col("commit_time") == first))
     target = t.state()
     pairs = log.filter((F.col("operation") == K.DELETE) & K.has_keys(KEYS)).select(*KEYS).distinct()
     doomed = target.join(pairs, KEYS, "left_semi")
     delete_commit = doomed.select(
-        F.xxhash64(*KEYS).alias("write_id"), F.lit(K.next_instant(instants[-1])).alias("commit_time"),
+        F.xxhash64(*KEYS).alias("write_id"), F.lit(K.next_instant(last)).alias("commit_time"),
         F.lit(K.DELETE).alias("operation"), *KEYS, "ts")
     t.write_commits(delete_commit)
     return t.compact()
@@ -116,20 +121,20 @@ def trips_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_snapshot_fare_filter(spark: SparkSession, data_dir: str, threshold: float = FARE_THRESHOLD) -> DataFrame:
     """Live trips with fare strictly above ``threshold``."""
-    snap = _loaded(spark, data_dir, "trips-fare").compact()
+    snap = _state(spark, data_dir)
     return snap.filter(F.col("fare") > threshold).select(
         "uuid", "partitionpath", "driver", "fare", "begin_lon", "begin_lat", "ts")
 
 
 def trips_commit_listing(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """Commit instants still visible in live rows, oldest first, at most ``n``."""
-    return K.commit_listing(_loaded(spark, data_dir, "trips-listing").compact(), n)
+    return K.commit_listing(_state(spark, data_dir), n)
 
 
 def trips_incremental_pull(spark: SparkSession, data_dir: str, begin: str = "20250315000000",
                            threshold: float = FARE_THRESHOLD) -> DataFrame:
     """Latest image of trips written after ``begin`` with fare above ``threshold``."""
-    snap = _loaded(spark, data_dir, "trips-incremental").compact()
+    snap = _state(spark, data_dir)
     return K.incremental_pull(snap, begin).filter(F.col("fare") > threshold).select(
         "uuid", "partitionpath", "_commit_time", "fare", "begin_lon", "begin_lat", "ts")
 
@@ -141,7 +146,7 @@ def trips_point_in_time(spark: SparkSession, data_dir: str, begin: str = "000",
     The fare filter applies to each record's image as of ``end``, after the newest row
     per record is chosen, so a later or an earlier image never leaks in.
     """
-    state = _loaded(spark, data_dir, "trips-point-in-time").state(upto=end)
+    state = _state(spark, data_dir, upto=end)
     return K.incremental_pull(state, begin).filter(F.col("fare") > threshold).select(
         "uuid", "partitionpath", "_commit_time", "driver", "fare", "begin_lon", "begin_lat", "ts")
 
@@ -160,17 +165,16 @@ def trips_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_version_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """The table exactly as it stood after the commit with 0-based rank ``version``."""
-    log = _log(spark, data_dir)
-    instant = K.commit_instants(log, "commit_time")[version]
-    t = _loaded(spark, data_dir, "trips-as-of")
-    return t.state(upto=instant).select(*TABLE_COLS)
+    instant = K.nth_instant(_log(spark, data_dir), "commit_time", version)
+    if instant is None:
+        raise ValueError(f"the table has no version {version}")
+    return _state(spark, data_dir, upto=instant).select(*TABLE_COLS)
 
 
 def trips_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version number with the whole snapshot after it."""
-    log = _log(spark, data_dir)
-    version = len(K.commit_instants(log, "commit_time")) - 1
-    snap = _loaded(spark, data_dir, "trips-latest").compact()
+    version = _log(spark, data_dir).agg(F.count_distinct("commit_time")).first()[0] - 1
+    snap = _state(spark, data_dir)
     return snap.select(F.lit(version).cast("bigint").alias("version"), "uuid", "partitionpath", "ts", "fare",
                        "_commit_time")
 
@@ -178,8 +182,7 @@ def trips_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_changes_between(spark: SparkSession, data_dir: str, begin: str = "20250308000000",
                           end: str = "20250322000000") -> DataFrame:
     """Records inserted, updated or deleted between the states as of ``begin`` and ``end``."""
-    t = _loaded(spark, data_dir, "trips-changes")
-    return K.changes_between(t.state(upto=begin), t.state(upto=end), KEYS, "fare")
+    return K.changes_between(_log(spark, data_dir), KEYS, "commit_time", "ts", "write_id", "operation", "fare", begin, end)
 
 
 def pick_keys_to_delete(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
@@ -191,7 +194,7 @@ def pick_keys_to_delete(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
     picked = snap.orderBy(*order).limit(n)
     picked.select(*KEYS, "ts").write.mode("overwrite").parquet(picked_path)
     picked = spark.read.parquet(picked_path)
-    last = K.commit_instants(t.log(), "commit_time")[-1]
+    last = t.log().agg(F.max("commit_time")).first()[0]
     t.write_commits(picked.select(F.xxhash64(*KEYS).alias("write_id"),
                                   F.lit(K.next_instant(last)).alias("commit_time"),
                                   F.lit(K.DELETE).alias("operation"), *KEYS, "ts"))
@@ -201,8 +204,7 @@ def pick_keys_to_delete(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
 
 def stamp_commit_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows stamped with commit time, a per-commit sequence number, record key and path."""
-    t = _loaded(spark, data_dir, "trips-stamp")
-    rows = K.accepted(t.log(), KEYS)
+    rows = K.accepted(_log(spark, data_dir), KEYS)
     won = K.precombine(rows, KEYS, ["commit_time", "ts", "write_id"],
                        [c for c in PAYLOAD if c != "ts"] + ["operation"])
     live = won.filter(F.col("operation") != K.DELETE)
@@ -215,9 +217,8 @@ def stamp_commit_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition path: rows in the commit log, live records, deleted records and
     superseded rows, to decide which paths are worth compacting."""
-    t = _loaded(spark, data_dir, "trips-compaction")
-    log = t.log()
-    won = K.precombine(K.accepted(log, KEYS), KEYS, ["commit_time", "ts", "write_id"], ["operation"])
+    log = K.accepted(_log(spark, data_dir), KEYS)
+    won = K.precombine(log, KEYS, ["commit_time", "ts", "write_id"], ["operation"])
     per_key = won.groupBy("partitionpath").agg(
         F.count(F.when(F.col("operation") != K.DELETE, 1)).alias("live_records"),
         F.count(F.when(F.col("operation") == K.DELETE, 1)).alias("deleted_records"))

@@ -8,6 +8,7 @@ and then replaces only those partitions (dynamic partition overwrite).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -40,37 +41,15 @@ def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def partition_glob_scan(spark: SparkSession, base_path: str, glob: str,
-                        schema: StructType | None = None) -> DataFrame:
-    """Read the partition folders matching ``glob`` under ``base_path``, keeping partition columns."""
-    reader = spark.read.option("basePath", base_path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{base_path.rstrip('/')}/{glob}")
+def matching_partitions(df: DataFrame, cols: list[str], glob: str) -> DataFrame:
+    """Rows whose partition folders ``cols`` match ``a/b/c``, where '*' stands for any text within a level.
 
-
-def json_records_scan(spark: SparkSession, records: DataFrame, text_col: str = "record") -> DataFrame:
-    """Turn JSON text records into a table whose schema is inferred from the records.
-
-    Inference samples the records on the executors; malformed records keep their text
-    in ``_corrupt_record``.
+    Only matching folders are read; a pattern that matches none gives no rows.
     """
-    return spark.read.option("mode", "PERMISSIVE").json(records.select(text_col).rdd.map(lambda r: r[0] or ""))
-
-
-def create_table(df: DataFrame, path: str) -> None:
-    """Create a table from rows, replacing anything at the location."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows with no key check."""
-    df.write.mode("append").parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace every row of the table at ``path`` (``df`` must not read ``path``)."""
-    df.write.mode("overwrite").parquet(path)
+    for c, level in zip(cols, glob.strip("/").split("/")):
+        exact = level.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
+        df = df.filter(F.col(c).like(exact.replace("*", "%")))
+    return df
 
 
 def clustered(df: DataFrame, cols: list[str]) -> DataFrame:
