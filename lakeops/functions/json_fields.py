@@ -112,7 +112,11 @@ def has_other_fields(members: Column, known: list[str]) -> Column:
 
 
 def with_parsed_object(df: DataFrame, text_col: str, out_col: str = "_obj") -> DataFrame:
-    """``df`` plus ``out_col``: the text parsed as a JSON object (or NULL)."""
+    """``df`` plus ``out_col``: the text parsed as a JSON object (or NULL).
+
+    Of a repeated field name the last value counts; the session is set to accept such objects.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn(out_col, parse_object(F.col(text_col)))
 
 

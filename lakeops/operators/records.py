@@ -93,8 +93,7 @@ def batch_column_report(records: DataFrame) -> DataFrame:
              .withColumn("accepted", F.col("unknown_field_records") == 0))
 
 
-def extra_field_types(records: DataFrame, known: list[str], arrival: list[str],
-                      limit: int = 1000) -> list[tuple[str, str]]:
+def extra_field_types(records: DataFrame, known: list[str], arrival: list[str]) -> list[tuple[str, str]]:
     """Fields beyond ``known`` (ignoring case), in order of first arrival, with an inferred type.
 
     All integers give bigint, any fraction gives double, no numbers give string.  The
@@ -111,9 +110,7 @@ def extra_field_types(records: DataFrame, known: list[str], arrival: list[str],
                  F.max(F.when(F.col("kind").isin(*J.FRACTION_KINDS) | F.col("kind").startswith("DECIMAL"), 1)
                        .otherwise(0)).alias("fractions"),
                  F.min("_arrival").alias("first"))
-             .limit(limit + 1).collect())
-    if len(kinds) > limit:
-        raise ValueError("too many distinct new fields to evolve the schema")
+             .collect())
     out = []
     for row in sorted(kinds, key=lambda r: (tuple(r["first"]), r["name"])):
         t = "double" if row["fractions"] else "bigint" if row["ints"] else "string"
@@ -121,7 +118,7 @@ def extra_field_types(records: DataFrame, known: list[str], arrival: list[str],
     return out
 
 
-def inferred_fields(records: DataFrame, arrival: list[str], limit: int = 1000) -> list[tuple[str, str]]:
+def inferred_fields(records: DataFrame, arrival: list[str]) -> list[tuple[str, str]]:
     """Every field name of the records (names equal ignoring case merged, first spelling kept),
     in order of first arrival, with a type inferred from its JSON values.
 
@@ -142,11 +139,9 @@ def inferred_fields(records: DataFrame, arrival: list[str], limit: int = 1000) -
                  F.max(F.when(F.col("kind") == "BOOLEAN", 1).otherwise(0)).alias("bools"),
                  F.max(F.when(~(F.col("kind").isin(J.INTEGER_KIND, "BOOLEAN", *J.FRACTION_KINDS)
                                 | F.col("kind").startswith("DECIMAL")), 1).otherwise(0)).alias("others"))
-             .limit(limit + 1).collect())
-    if len(stats) > limit:
-        raise ValueError("too many distinct fields to infer a schema")
+             .collect())
     out = []
-    for row in sorted(stats, key=lambda r: tuple(r["first"]["_arrival"])):
+    for row in sorted(stats, key=lambda r: (tuple(r["first"]["_arrival"]), r["first"]["name"])):
         if row["others"] or (row["bools"] and (row["ints"] or row["fractions"])):
             t = "string"
         elif row["bools"]:

@@ -7,7 +7,7 @@ holding a large share of the rows does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.operators.joins import bounded
@@ -38,10 +38,18 @@ def rows_for_new_keys(rows: DataFrame, known: DataFrame, keys: list[str],
     return rows.join(bounded(known.select(*keys).distinct(), known_bound), on=keys, how="left_anti")
 
 
+def exact_sum(qty_col: str) -> Column:
+    """Sum of whole numbers that may leave the 64-bit range on the way."""
+    return F.sum(F.col(qty_col).cast("decimal(20,0)"))
+
+
 def totals_per_group(rows: DataFrame, keys: list[str], qty_col: str, time_col: str,
                      total_col: str = "total_quantity", last_col: str = "last_updated_at") -> DataFrame:
-    """Sum of non-NULL quantities and latest time per group; NULL keys form groups."""
-    return rows.groupBy(*keys).agg(F.sum(qty_col).cast("bigint").alias(total_col),
+    """Sum of non-NULL quantities and latest time per group; NULL keys form groups.
+
+    A total beyond 64 bits is NULL.
+    """
+    return rows.groupBy(*keys).agg(exact_sum(qty_col).try_cast("bigint").alias(total_col),
                                    F.max(time_col).alias(last_col))
 
 
@@ -53,11 +61,11 @@ def running_sum_from_newest(rows: DataFrame, keys: list[str], time_col: str, qty
     the running sum runs over those sums, and the result joins back on
     (group, time) with NULL-safe keys.
     """
-    per_time = rows.groupBy(*keys, time_col).agg(F.sum(qty_col).alias("_at_time"))
+    per_time = rows.groupBy(*keys, time_col).agg(exact_sum(qty_col).alias("_at_time"))
     newest_first = (Window.partitionBy(*keys).orderBy(F.col(time_col).desc())
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole = Window.partitionBy(*keys)
-    running = (per_time.withColumn(out_col, F.sum("_at_time").over(newest_first).cast("bigint"))
+    running = (per_time.withColumn(out_col, F.sum("_at_time").over(newest_first).try_cast("bigint"))
                        .withColumn(max_col, F.max(time_col).over(whole))
                        .drop("_at_time"))
     cols = keys + [time_col]

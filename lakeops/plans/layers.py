@@ -24,7 +24,7 @@ from lakeops.sources.schemas import declared
 from lakeops.functions import json_fields as J
 from lakeops.functions.readings import compact_date, hour_of_day, next_or_own, reading_time, rise_or_drop
 from lakeops.operators.joins import bounded, counted, null_safe_on
-from lakeops.operators.relational import high_water_mark, latest_per_group, top_row_per_key, totals_per_group
+from lakeops.operators.relational import exact_sum, high_water_mark, latest_per_group, top_row_per_key, totals_per_group
 from lakeops.operators.sequence import next_in_order
 from lakeops.sources.tables import partitioned_write, replace_partitions_staged, table_scan
 
@@ -160,9 +160,13 @@ def silver_bootstrap(raw: DataFrame, seed_item: str, seed_hour: int) -> DataFram
     return quantity_trend(distinct_readings(seeded)).select(*SILVER_COLS)
 
 
-def silver_full_rebuild(raw: DataFrame) -> DataFrame:
-    """The refined table rebuilt from every raw reading at once."""
-    return quantity_trend(distinct_readings(raw)).select(*SILVER_COLS)
+def silver_full_rebuild(raw: DataFrame, staging: str) -> DataFrame:
+    """The refined table rebuilt from every raw reading at once.
+
+    The distinct readings are stored at ``staging`` first, since the trend reads them twice.
+    """
+    distinct_readings(raw).write.parquet(staging)
+    return quantity_trend(raw.sparkSession.read.schema(BRONZE_SCHEMA).parquet(staging)).select(*SILVER_COLS)
 
 
 @dataclass
@@ -245,12 +249,12 @@ def refresh_totals(gold: DataFrame, silver: DataFrame) -> DataFrame:
     joined = silver.select("item", "date", "quantity", "inventory_time").join(g, on, "left")
     fresh = joined.filter(F.col("_in_g").isNull() | (F.col("inventory_time") > F.col("_g_last")))
     agg = fresh.groupBy("item", "date").agg(
-        F.sum("quantity").alias("_add"), F.max("inventory_time").alias("_last"),
+        exact_sum("quantity").alias("_add"), F.max("inventory_time").alias("_last"),
         F.max("_in_g").alias("_in_g"), F.max("_g_total").alias("_g_total"), F.max("_g_last").alias("_g_last"))
     both_null = F.col("_g_total").isNull() & F.col("_add").isNull()
     total = F.when(~F.coalesce(F.col("_in_g"), F.lit(False)), F.col("_add")).when(both_null, F.lit(None)).otherwise(
         F.coalesce(F.col("_g_total"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0)))
-    return agg.select("item", "date", total.cast("bigint").alias("total_quantity"),
+    return agg.select("item", "date", total.try_cast("bigint").alias("total_quantity"),
                       F.greatest(F.col("_g_last"), F.col("_last")).alias("last_updated_at"))
 
 

@@ -229,9 +229,9 @@ def silver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table rebuilt from all raw readings, stored and read back."""
-    raw = _stored_raw(spark, data_dir, "refined-rebuild")
-    path = new_work_dir(spark, "refined-rebuild-out") + "/refined"
-    partitioned_write(L.silver_full_rebuild(raw), path, L.LAYER_PARTITIONS, mode="overwrite")
+    root = new_work_dir(spark, "refined-rebuild")
+    path = f"{root}/refined"
+    partitioned_write(L.silver_full_rebuild(_raw(spark, data_dir), f"{root}/readings"), path, L.LAYER_PARTITIONS, mode="overwrite")
     return L.read_silver(spark, path)
 
 
@@ -374,7 +374,7 @@ def refined_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     a team can judge whether a periodic full rebuild is due.
     """
     run = _layered(spark, data_dir, "layered-drift")
-    full = L.silver_full_rebuild(L.raw_readings(_messages(spark, data_dir), run.allowed))
+    full = L.silver_full_rebuild(_raw(spark, data_dir, run.allowed), f"{run.paths.root}/readings")
     incremental = L.read_silver(spark, run.paths.silver)
     tagged = (full.select("item", "inventory_time", "quantity", F.lit(1).alias("_full"), F.lit(0).alias("_inc"))
               .unionByName(incremental.select("item", "inventory_time", F.lit(None).cast("bigint").alias("quantity"),
@@ -392,7 +392,7 @@ def refined_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def refined_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and day of the rebuilt refined table: readings, rises, drops, unchanged steps
     and the day's quantity range, the daily view read next to the totals."""
-    refined = L.silver_full_rebuild(_stored_raw(spark, data_dir, "refined-summary"))
+    refined = L.silver_full_rebuild(_raw(spark, data_dir), new_work_dir(spark, "refined-summary") + "/readings")
     label = F.col("quantity_rise_or_drop")
     return refined.groupBy("item", "date").agg(
         F.count(F.lit(1)).alias("readings"),

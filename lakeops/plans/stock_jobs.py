@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeops.functions import json_fields as J
 from lakeops.operators import mutate as M
@@ -24,8 +25,6 @@ INVENTORY_SCHEMA = declared("ItemId bigint, ItemName string, NumberSold int")
 INVENTORY_COLS = INVENTORY_SCHEMA.fieldNames()
 KEY = ["ItemId"]
 PEN = "Pen"
-# Largest number of change batches merged one version at a time.
-MAX_BATCHES = 100_000
 
 
 def _stock(spark, data_dir) -> DataFrame:
@@ -143,9 +142,7 @@ def inventory_batches_merge_all(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge every change batch in arrival order, storing the table after each one."""
     t = _table(spark, "inventory-merge-all")
     t.commit(_stock(spark, data_dir), "create")
-    numbers = _batches(spark, data_dir).select("batch_no").distinct().limit(MAX_BATCHES + 1).collect()
-    if len(numbers) > MAX_BATCHES:
-        raise ValueError("too many change batches to merge one by one")
+    numbers = _batches(spark, data_dir).select("batch_no").distinct().collect()
     batches = sorted(r[0] for r in numbers if r[0] is not None)
     typed = typed_batch(spark, data_dir, keep=["record_id", "batch_no"])
     for b in batches:
@@ -236,14 +233,13 @@ def append_merge_schema(spark: SparkSession, data_dir: str,
     extra = list(new_columns) + found
     p = RC.parsed(batches).filter(F.col("_obj").isNotNull())
     members = F.col("_members")
-    fits = ~RC.type_error(members)
+    name = J.field_ignoring_case(members, "ItemName")
+    fits = ~RC.type_error(members) & (name.isNull() | J.as_string(name).isNotNull())
     rows = p.filter(fits).select(*RC.fields_ignoring_case(members),
                                  *[J.TYPED_ACCESS[t](J.field(F.col("_obj"), n)).alias(n) for n, t in extra])
     t = _table(spark, "inventory-merge-schema")
     t.commit(_stock(spark, data_dir), "create")
-    evolved = declared(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INVENTORY_SCHEMA.fields)
-                       + "".join(f", {n} {tp}" for n, tp in extra))
-    t.evolve(evolved)
+    t.evolve(StructType([*INVENTORY_SCHEMA.fields, *rows.schema.fields[len(INVENTORY_COLS):]]))
     t.commit(t.current().unionByName(rows, allowMissingColumns=True), "append")
     return t.current()
 
