@@ -3,8 +3,10 @@
 A line's quote level is the number of ``>`` before it.  Taken together, the lines of level 0
 are what a message says itself, those of level 1 what it answers, those of level 2 what
 that answered, and so on.  A message's texts from level 1 on, hashed, therefore name the
-message it replies to, whose own levels from 0 on hash to the same value.  Links and order are
-joins and aggregates; no message text leaves the first scan except in the result.
+message it replies to, whose own levels from 0 on hash to the same value.  Mail programs and
+people cut old quotes, so every leading run of levels has a hash of its own and the longest
+run that agrees decides.  Links and order are joins and aggregates; no message text leaves the
+first scan except in the result.
 """
 
 from __future__ import annotations
@@ -37,41 +39,49 @@ def _said(levels: str, level: int | Column) -> Column:
     return F.array_join(F.transform(F.filter(levels, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
-def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", max_levels: int = 20) -> DataFrame:
+def _runs(said: Column, first: int) -> Column:
+    """(rank, key) of every leading run of the levels from ``first`` on; longer runs rank higher.
+
+    The run of all levels has a second key, for messages that end there too, which ranks above the first.
+    """
+    parts = F.transform(said, lambda x: F.concat_ws(":", x["level"] - first, x["hash"]))
+    runs = F.transform(F.sequence(F.lit(1), F.size(said)), lambda n: F.struct(
+        (2 * n).alias("rank"), F.sha2(F.array_join(F.slice(parts, 1, n), ","), 256).alias("key")))
+    whole = F.struct((2 * F.size(said) + 1).alias("rank"), F.sha2(F.concat(F.array_join(parts, ","), F.lit(".")), 256).alias("key"))
+    return F.concat(runs, F.array(whole))
+
+
+def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Messages as reply-ordered conversations without their quotes.
 
     One row per message: ``conversation_id`` (its first message), ``position`` from 0 (a
     reply always follows what it answers), ``message_id``, ``parent_id`` (NULL for the
     first), ``depth`` and ``text``, what the message says itself.
 
-    Ids are whole numbers that rise with time.  A message replies to the earliest one with
-    the quoted wording and the same quotes below it or, without such a message, with the
-    quoted wording alone; only earlier messages count.  Quotes deeper than ``max_levels``
-    are ignored.  Rows that repeat an id are one message (the smallest text), rows without
-    id are left out, and a NULL text says nothing.  Further columns are not returned.
+    Ids are whole numbers that rise with time.  A message replies to the one with the quoted
+    wording that shares most of the quotes below it, level by level; among equals, one without
+    further quotes goes first, then the earliest.  Only earlier messages count.  Rows that
+    repeat an id are one message (the smallest text), rows without id are left out, and a NULL
+    text says nothing.  Further columns are not returned.
     """
     rows = (messages.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text"))
                     .filter("id IS NOT NULL").groupBy("id").agg(F.min("text").alias("text")))
     # The one-row generator keeps the parsed lines from being computed again for every use.
     parsed = rows.select("id", F.explode(F.array(_levels(F.col("text")))).alias("levels"))
-    deepest = F.least(F.array_max(F.transform("levels", lambda x: x["level"])), F.lit(max_levels))
+    present = F.array_sort(F.array_distinct(F.transform("levels", lambda x: x["level"])))
+    hashes = F.transform(present, lambda k: F.struct(k.alias("level"), F.xxhash64(_plain(_said("levels", k))).alias("hash")))
     parsed = parsed.select("id", _said("levels", 0).alias("text"), F.explode(F.array(
-        F.transform(F.sequence(F.lit(0), deepest), lambda k: F.xxhash64(_plain(_said("levels", k)))))).alias("said"))
+        F.filter(hashes, lambda x: x["hash"] != F.xxhash64(F.lit(""))))).alias("said"))
     parsed = stored(parsed, "parsed-messages")
 
-    def key(part: Column) -> Column:
-        return F.sha2(F.array_join(part.cast("array<string>"), ","), 256)
-
-    nothing = F.xxhash64(F.lit(""))
-    speaking = parsed.filter(F.get("said", F.lit(0)) != nothing)
-    whole = speaking.select(key(F.col("said")).alias("key"), "id")
-    alone = speaking.filter(F.size("said") > 1).select(key(F.slice("said", 1, 1)).alias("key"), "id")
-    originals = whole.union(alone).groupBy("key").agg(F.min("id").alias("parent"))
-    quoting = parsed.filter((F.size("said") > 1) & (F.get("said", F.lit(1)) != nothing))
-    asked = quoting.select("id", F.posexplode(F.array(
-        key(F.slice("said", F.lit(2), F.size("said") - 1)), key(F.slice("said", 2, 1)))).alias("choice", "key"))
+    speaking = parsed.filter(F.get("said", F.lit(0))["level"] == 0)
+    originals = (speaking.select("id", F.explode(_runs(F.col("said"), 0)).alias("run"))
+                         .groupBy("run.key").agg(F.min("id").alias("parent")))
+    quoted = parsed.select("id", F.filter("said", lambda x: x["level"] > 0).alias("quoted"))
+    asked = (quoted.filter(F.get("quoted", F.lit(0))["level"] == 1)
+                   .select("id", F.explode(_runs(F.col("quoted"), 1)).alias("run")).select("id", "run.*"))
     links = (asked.join(originals, "key").filter("parent < id")
-                  .groupBy("id").agg(F.min(F.struct("choice", "parent")).alias("best")).select("id", "best.parent"))
+                  .groupBy("id").agg(F.min(F.struct(-F.col("rank"), "parent")).alias("best")).select("id", "best.parent"))
     placed = _roots(links)
     threads = (parsed.select("id", "text").join(placed, "id", "left")
                      .select(F.coalesce("root", "id").alias("conversation_id"), F.col("id").alias("message_id"),
@@ -83,14 +93,19 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """First message and depth of each reply, doubling the length of the known way up in every round."""
-    ways = stored(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth")), "reply-roots")
+    """First message and depth of each reply, doubling the length of the known way up in every round.
+
+    Replies whose first message is known are set aside, so that only long conversations take many rounds.
+    """
+    climbing = stored(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("ended")),
+                      "reply-roots")
+    placed = climbing.filter("ended")
     while True:
-        up = ways.select(F.col("id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        joined = ways.join(up, "root", "left")
-        ways = stored(joined.select("id", "parent", F.coalesce("above", "root").alias("root"),
-                                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                    F.col("above").isNotNull().alias("moved")), "reply-roots")
-        if ways.filter("moved").isEmpty():
-            return ways.drop("moved")
-        ways = ways.drop("moved")
+        up = placed.union(climbing).select(F.col("id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"),
+                                           F.col("ended").alias("above_ended"))
+        ways = stored(climbing.join(up, "root", "left").select(
+            "id", "parent", F.coalesce("above", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("above_ended", F.lit(True)).alias("ended")), "reply-roots")
+        placed, climbing = placed.union(ways.filter("ended")), ways.filter("NOT ended")
+        if climbing.isEmpty():
+            return placed.drop("ended")

@@ -115,6 +115,17 @@ def test_replies_follow_what_they_quote(spark):
     assert got[3].text == "Where?"
 
 
+def test_cut_and_deep_quotes_lead_to_the_right_thread(spark):
+    # Mail made up for the test: "Thanks" is said in three threads, and message 14 quotes only two of three levels.
+    rows = [(1, "One?"), (2, "Thanks\n> One?"), (11, "Two?"), (12, "Yes\n> Two?"), (13, "Thanks\n> Yes\n>> Two?"),
+            (14, "Welcome\n> Thanks\n>> Yes"), (15, "Sure\n> Thanks\n>> One?"), (16, "Hm\n> Thanks\n>> never said")]
+    said = [f"Point {k}" for k in range(25)] + ["Thanks", "Done"]
+    rows += [(100 + k, "\n".join([said[k], *[">" * (k - j) + " " + said[j] for j in reversed(range(k))]])) for k in range(len(said))]
+    got = {r.message_id: r for r in quotes.link_replies(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    assert {i: got[i].parent_id for i in (13, 14, 15, 16)} == {13: 12, 14: 13, 15: 2, 16: 2}
+    assert [(got[100 + k].conversation_id, got[100 + k].depth) for k in range(len(said))] == [(100, k) for k in range(len(said))]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow")], "host string, path string, verdict string")
     asked = {"http://x.a.NET/en/1?q": "allow", "http://a.net/de/": "block", "http://net": "allow", "https://banet/en/": "allow",
