@@ -20,7 +20,7 @@ from lakeops.sources.tables import read_input
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge_quality(docs).filter("kept").select(docs.columns)
+    return judge_quality(docs, lang_col="lang").filter("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

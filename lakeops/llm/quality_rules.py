@@ -106,21 +106,25 @@ def _word_divergence(rows: DataFrame) -> DataFrame:
     return _step(rows, word_divergence=F.least(*far))
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """``docs`` plus the counts, ``base_failed``, both divergences and the verdict ``kept``.
 
     Words are runs of characters other than ASCII white space.  ``base_failed`` holds for
     texts under 50 words (NULL and empty ones too) and where over half of the words lie in
     three-word windows that occur again in the text.  ``kept`` also asks that characters
-    and common words spread as in prose, where the text is long enough to tell.  Columns
-    named like a new one are replaced.
+    and common words spread as in prose, where the text is long enough to tell.  Common
+    words say nothing about a language without reference: texts that ``lang_col`` gives such
+    a language (codes like ``pl`` or ``pt-BR``) are judged without them.  Texts of unknown
+    language are compared with every reference.  Columns named like a new one are replaced.
     """
-    names = {"id": id_col, "text": text_col}
+    names = {"id": id_col, "text": text_col} | ({"lang": lang_col} if lang_col else {})
     rows = _word_divergence(_measured(packed(docs, **names)))
     rows = _step(rows, base_failed=(F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
                  character_divergence=_character_divergence())
+    code = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0)) if lang_col else F.lit("")
+    comparable = F.coalesce(code, F.lit("")).isin("", *WORD_SHARES)
     odd = (((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_divergence") > MAX_CHARACTER_DIVERGENCE))
-           | ((F.col("n_words") >= MIN_WORDS) & (F.col("word_divergence") > MAX_WORD_DIVERGENCE)))
+           | (comparable & (F.col("n_words") >= MIN_WORDS) & (F.col("word_divergence") > MAX_WORD_DIVERGENCE)))
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_divergence",
            "word_divergence"]
     return unpacked(rows, docs.columns, names, {**{c: F.col(c) for c in new}, "kept": ~F.col("base_failed") & ~odd})

@@ -44,7 +44,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and whether the quality rules keep it."""
-    judged = judge_quality(read_input(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    judged = judge_quality(read_input(spark, data_dir, "documents").select("doc_id", "text", "lang"), lang_col="lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          "character_divergence", "word_divergence")
 

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeops.llm import bpe, leaks, quality_model, quality_rules, quotes, repeats, simhash, token_store, toxicity, urls
+import corpus_pipeline
+from lakeops.llm import bpe, leaks, quality_model, quality_rules, queries, quotes, repeats, simhash, token_store, toxicity, urls
 
 DOCS = "doc_id bigint, text string, rest string, n_words string, kept string"
 
@@ -85,6 +86,22 @@ def test_quality_rules_count_and_judge(spark):
     assert got[5].word_chars == 4 * 40
 
 
+def test_prose_in_a_language_without_reference_is_kept(spark, tmp_path):
+    # Polish prose written for the test.
+    text = """Wczesnym rankiem stary rybak wyszedł z domu i ruszył wąską ścieżką nad jezioro. Mgła wisiała jeszcze nisko nad wodą,
+        więc szedł powoli, słuchając ptaków ukrytych w trzcinach. Jego łódka czekała przywiązana do drewnianego pomostu, który
+        zbudował razem z ojcem przed czterdziestu laty. Kiedy odbił od brzegu, słońce pokazało się nad lasem i oświetliło dachy
+        pobliskiej wioski. Ryby brały tego dnia słabo, ale nie martwił się tym wcale. Przed południem wrócił z dwoma szczupakami
+        oraz koszem pełnym jagód, które zebrał na małej wyspie. Żona przygotowała obiad, wnuki nakryły stół, a sąsiad przyniósł
+        świeży chleb. Wieczorem wszyscy usiedli przed domem, opowiadali sobie dawne historie i patrzyli, jak gasną ostatnie
+        światła po drugiej stronie jeziora. Nikt się nie spieszył, bo następnego dnia zaczynało się święto."""
+    docs = spark.createDataFrame([(1, text, "pl"), (2, text, "PL-pl"), (3, text, "en"), (4, text, None), (5, "### " * 120, "pl")],
+                                 "doc_id bigint, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id for r in queries.quality_verdicts(spark, str(tmp_path)).filter("kept").collect()} == {1, 2}
+    assert {r.doc_id for r in corpus_pipeline.keep_prose(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_encoding_equals_the_merge_rules_and_decodes_back(spark, tokenizers):
     import tiktoken
 
