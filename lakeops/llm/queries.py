@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.bpe import decode_ids, default_rank_file, encode_texts
+from lakeops.llm.infill import fill_in_middle, restore_texts
 from lakeops.llm.leaks import find_leaks
+from lakeops.llm.nearest import top_matches
 from lakeops.llm.quality_model import score_quality
 from lakeops.llm.quality_rules import judge_quality
 from lakeops.llm.repeats import cut_repeats
@@ -15,6 +17,7 @@ from lakeops.llm.simhash import near_copy_groups
 from lakeops.llm.token_store import default_tokenizer_file, locate, read_ids, shard_starts, write_store
 from lakeops.llm.toxicity import score_toxicity
 from lakeops.llm.urls import judge_urls
+from lakeops.llm.whitening import whiten
 from lakeops.session import new_work_dir
 from lakeops.sources.tables import read_input
 
@@ -86,3 +89,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text", is_held_out("doc_id").alias("held_out"))
     scored = score_toxicity(docs, read_input(spark, data_dir, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and component: its value without correlation and with unit variance, and the component's share.
+
+    Entries may all be moved by the same number without changing any of these results.
+    """
+    white = whiten(read_input(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=16, scale=64)
+    rows = white.select("vec_id", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "at"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error")
+
+
+def closest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiftieth vector: the five others with the highest inner product."""
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_matches(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5, scale=256)
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the form and digest of its fill-in-the-middle text, and the digest of the text restored from it."""
+    made = fill_in_middle(read_input(spark, data_dir, "documents").select("doc_id", "text"), seed=7, share=100, suffix_first=50)
+    back = restore_texts(made.withColumn("output_sha256", F.sha2("text", 256)))
+    return back.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2("text", 256).alias("restored_sha256"))
