@@ -93,3 +93,17 @@ def merge_insert_missing(target: DataFrame, source: DataFrame, on: list[str]) ->
     """Insert-only MERGE: add source rows whose key the target lacks (NULL keys never match)."""
     missing = source.join(target.select(*on).distinct(), on, "left_anti")
     return target.unionByName(missing.select(*target.columns))
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows of ``left`` with (``how='left_semi'``) or without (``'left_anti'``) equal ``keys`` in ``right``; NULL equals NULL."""
+    other = right.select(*[F.col(k).alias("_of_" + k) for k in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col("_of_" + k))
+    return left.join(other, cond, how)
+
+
+def replace_rows(table: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """``table`` with the rows of ``changed`` in place of those with the same keys; NULL equals NULL."""
+    return same_keys(table, changed, keys, "left_anti").unionByName(changed.select(*table.columns))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeops.operators.joins import bounded
 from lakeops.session import shared_root
 
 
@@ -21,21 +20,14 @@ def high_water_mark(rows: DataFrame, keys: list[str], time_col: str, out_col: st
 
 
 def rows_after_mark(rows: DataFrame, marks: DataFrame, keys: list[str], time_col: str,
-                    mark_col: str = "mark_time", marks_bound: int | None = None) -> DataFrame:
-    """Rows strictly newer than their key's mark; keys without a mark drop out.
-
-    ``marks_bound`` is a known upper bound on the number of marks (one per key of an
-    allow-list, say); within the broadcast limit the marks are broadcast.
-    """
-    m = bounded(marks, marks_bound)
-    joined = rows.join(m, on=keys, how="inner")
-    return joined.filter(F.col(time_col) > F.col(mark_col))
+                    mark_col: str = "mark_time") -> DataFrame:
+    """Rows strictly newer than their key's mark; keys without a mark drop out."""
+    return rows.join(marks, on=keys, how="inner").filter(F.col(time_col) > F.col(mark_col))
 
 
-def rows_for_new_keys(rows: DataFrame, known: DataFrame, keys: list[str],
-                      known_bound: int | None = None) -> DataFrame:
+def rows_for_new_keys(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key never occurs in ``known`` (an anti join)."""
-    return rows.join(bounded(known.select(*keys).distinct(), known_bound), on=keys, how="left_anti")
+    return rows.join(known.select(*keys).distinct(), on=keys, how="left_anti")
 
 
 def exact_sum(qty_col: str) -> Column:

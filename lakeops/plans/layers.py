@@ -7,26 +7,22 @@ day and then extended batch by batch with readings newer than each item's high-w
 mark.  The totals ("gold") table holds per item and day the sum of quantities and the
 latest reading time, upserted by ``(item, date)``.
 
-All functions here take and return DataFrames; the stored-table steps take paths.
+All functions here take and return DataFrames; ``layered_run`` stores their results step by step.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeops.sources.schemas import declared
-
 from lakeops.functions import json_fields as J
 from lakeops.functions.readings import compact_date, hour_of_day, next_or_own, reading_time, rise_or_drop
-from lakeops.operators.joins import bounded, counted, null_safe_on
-from lakeops.operators.relational import exact_sum, high_water_mark, latest_per_group, top_row_per_key, totals_per_group
+from lakeops.operators.relational import exact_sum, latest_per_group, top_row_per_key, totals_per_group
 from lakeops.operators.sequence import next_in_order
-from lakeops.sources.tables import partitioned_write, replace_partitions_staged, table_scan
+from lakeops.sources.schemas import declared
+from lakeops.sources.tables import partitioned_write, table_scan
 
 # The twelve declared, nullable fields of a reading message, in declared order.
 READING_FIELDS = [("close", "double"), ("date", "string"), ("day", "string"), ("high", "double"),
@@ -48,30 +44,21 @@ LAYER_PARTITIONS = ["date", "hour"]
 GOLD_PARTITIONS = ["date"]
 GOLD_KEYS = ["item", "date"]
 
-# Largest allow-list collected to the driver; item codes form a small catalog.
-ALLOW_LIST_LIMIT = 100_000
-
-
 def timestamp(text: str) -> Column:
     """A literal timestamp without zone."""
     return F.lit(text).cast("timestamp_ntz")
 
 
-def tracked_items(catalog: DataFrame) -> list[str]:
-    """Codes of catalog items marked tracked: the default allow-list, size-checked."""
-    codes = (catalog.filter(F.col("tracked")).select("item").distinct()
-                    .limit(ALLOW_LIST_LIMIT + 1).collect())
-    if len(codes) > ALLOW_LIST_LIMIT:
-        raise ValueError("allow-list too large to ship to executors; filter with a join instead")
-    return sorted(r[0] for r in codes if r[0] is not None)
+def tracked_items(catalog: DataFrame) -> DataFrame:
+    """Codes of catalog items marked tracked: the default allow-list."""
+    return catalog.filter(F.col("tracked")).select("item").distinct()
 
 
-def catalog_items(catalog: DataFrame) -> list[str]:
-    """Every catalog code, size-checked like ``tracked_items``."""
-    codes = catalog.select("item").distinct().limit(ALLOW_LIST_LIMIT + 1).collect()
-    if len(codes) > ALLOW_LIST_LIMIT:
-        raise ValueError("catalog too large to ship to executors; filter with a join instead")
-    return sorted(r[0] for r in codes if r[0] is not None)
+def of_allowed_items(rows: DataFrame, allowed: DataFrame | list[str]) -> DataFrame:
+    """Rows whose ``item`` is exactly one of the codes in a list or in a column ``item``; NULL never is."""
+    if isinstance(allowed, DataFrame):
+        return rows.join(allowed.select("item"), "item", "left_semi")
+    return rows.filter(F.col("item").isin(list(allowed)))
 
 
 # ---------------------------------------------------------------- messages and raw rows
@@ -86,7 +73,7 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     return payload(messages).select("msg_id", *J.typed_fields(F.col("_obj"), READING_FIELDS))
 
 
-def raw_readings(messages: DataFrame, allowed: list[str], keep: list[str] = ()) -> DataFrame:
+def raw_readings(messages: DataFrame, allowed: DataFrame | list[str], keep: list[str] = ()) -> DataFrame:
     """Raw-layer rows of messages whose payload item is exactly an allowed code.
 
     ``date`` is the payload date without '/', ``inventory_time`` the payload time
@@ -100,7 +87,7 @@ def raw_readings(messages: DataFrame, allowed: list[str], keep: list[str] = ())
         J.string_field(obj, "date").alias("_date"),
         J.string_field(obj, "ts").alias("_ts"),
         J.bigint_field(obj, "quantity").alias("quantity")], keep=list(keep))
-    chosen = fields.filter(F.col("item").isin(list(allowed)))
+    chosen = of_allowed_items(fields, allowed)
     t = reading_time(F.col("_ts"))
     return chosen.select(
         *keep,
@@ -111,7 +98,7 @@ def raw_readings(messages: DataFrame, allowed: list[str], keep: list[str] = ())
         F.col("item"))
 
 
-def ingest_raw(messages: DataFrame, allowed: list[str], bronze_path: str, mode: str = "append") -> None:
+def ingest_raw(messages: DataFrame, allowed: DataFrame | list[str], bronze_path: str, mode: str = "append") -> None:
     """Write raw-layer rows of ``messages`` to the raw table, partitioned by date and hour."""
     partitioned_write(raw_readings(messages, allowed), bronze_path, LAYER_PARTITIONS, mode=mode)
 
@@ -169,39 +156,23 @@ def silver_full_rebuild(raw: DataFrame, staging: str) -> DataFrame:
     return quantity_trend(raw.sparkSession.read.schema(BRONZE_SCHEMA).parquet(staging)).select(*SILVER_COLS)
 
 
-@dataclass
-class SilverChanges:
-    """Rows an incremental refresh writes: repaired former last rows and admitted rows."""
-    updates: DataFrame
-    inserts: DataFrame
-
-    @staticmethod
-    def split(changes: DataFrame) -> "SilverChanges":
-        return SilverChanges(changes.filter(F.col("action") == "update").drop("action"),
-                             changes.filter(F.col("action") == "insert").drop("action"))
-
-
-def admitted_rows(prior: DataFrame, raw: DataFrame, item_bound: int | None) -> DataFrame:
+def admitted_rows(marks: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw readings an incremental refresh admits, one per (item, inventory_time).
 
-    Rows of items in ``prior`` are admitted when newer than the item's latest prior
-    time; every row of an allowed item absent from ``prior`` is admitted.  One pass
-    over the raw rows: a left join with the (broadcast) marks.
+    ``marks`` holds the latest refined time ``mark_time`` per ``item``.  Newer rows are
+    admitted, and every row of an item without a mark.
     """
-    marks = bounded(high_water_mark(prior, ["item"], "inventory_time"), item_bound)
-    candidates = raw.filter(F.col("inventory_time").isNotNull()).join(marks, ["item"], "left")
+    candidates = raw.filter(F.col("inventory_time").isNotNull()).join(marks.select("item", "mark_time"), ["item"], "left")
     newer = candidates.filter(F.col("mark_time").isNull() | (F.col("inventory_time") > F.col("mark_time")))
     return distinct_readings(newer.select(*BRONZE_COLS))
 
 
-def silver_changes(prior: DataFrame, admitted: DataFrame) -> DataFrame:
+def silver_changes(last: DataFrame, admitted: DataFrame) -> DataFrame:
     """What an incremental refresh must update and insert, with ``action``.
 
-    Only each item's former last row and the admitted rows are windowed again; a
-    former last row is an update when its next quantity changed (NULL-safe).
+    Only ``last``, the former last refined row of each item, and the admitted rows are windowed
+    again; a former last row is an update when its next quantity changed (NULL-safe).
     """
-    last = latest_per_group(prior, ["item"], ["inventory_time"],
-                            [c for c in SILVER_COLS if c not in ("item", "inventory_time")])
     candidates = (last.select(*BRONZE_COLS, F.col("next_quantity").alias("_old_next"), F.lit(True).alias("_prior"))
                   .unionByName(admitted.select(*BRONZE_COLS, F.lit(None).cast("bigint").alias("_old_next"),
                                                F.lit(False).alias("_prior"))))
@@ -211,15 +182,65 @@ def silver_changes(prior: DataFrame, admitted: DataFrame) -> DataFrame:
     return trended.select(action.alias("action"), *SILVER_COLS).filter(F.col("action").isNotNull())
 
 
-def apply_silver_changes(prior: DataFrame, changes: SilverChanges, item_bound: int | None) -> DataFrame:
-    """The refined table after the refresh: prior rows, repaired, plus admitted rows."""
-    upd = changes.updates.select("item", "inventory_time",
-                                 *[F.col(c).alias("_new_" + c) for c in TREND_COLS],
-                                 F.lit(True).alias("_upd"))
-    merged = prior.join(bounded(upd, item_bound), ["item", "inventory_time"], "left")
-    kept = merged.select(*[F.when(F.col("_upd"), F.col("_new_" + c)).otherwise(F.col(c)).alias(c)
-                           if c in TREND_COLS else F.col(c) for c in SILVER_COLS])
-    return kept.unionByName(changes.inserts.select(*SILVER_COLS))
+def last_rows(former: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The latest refined row of each item after a refresh, from those before it and the inserted rows.
+
+    ``mark_time`` is the item's latest time before the refresh, NULL for a new item.
+    """
+    rows = (former.select(*SILVER_COLS, F.col("inventory_time").alias("mark_time"))
+                  .unionByName(inserted.select(*SILVER_COLS, F.lit(None).cast("timestamp_ntz").alias("mark_time"))))
+    latest = F.struct("inventory_time", *[c for c in SILVER_COLS if c not in ("item", "inventory_time")])
+    found = rows.groupBy("item").agg(F.max(latest).alias("last"), F.max("mark_time").alias("mark_time"))
+    return found.select("item", "last.*", "mark_time").select(*SILVER_COLS, "mark_time")
+
+
+def preferred_late_readings(refined: DataFrame, late: DataFrame) -> DataFrame:
+    """Late readings that the refined table lacks or should hold in place of its own.
+
+    One per item and time, by the rule of ``distinct_readings``.  ``held`` tells whether the table
+    has a row of that item and time, and ``former_date`` is that row's date, else the reading's.
+    """
+    key = ["item", "inventory_time"]
+    stored = refined.select(*BRONZE_COLS).join(late.select(*key).distinct(), key, "left_semi").select(*BRONZE_COLS)
+    best = distinct_readings(late.select(*BRONZE_COLS).union(stored)).select(*BRONZE_COLS).subtract(stored)
+    joined = best.join(stored.select(*key, F.col("date").alias("_date"), F.lit(True).alias("_held")), key, "left")
+    return joined.select(*BRONZE_COLS, F.coalesce("_held", F.lit(False)).alias("held"),
+                         F.when(F.col("_held"), F.col("_date")).otherwise(F.col("date")).alias("former_date"))
+
+
+def late_repairs(refined: DataFrame, late: DataFrame) -> DataFrame:
+    """What the refined table must insert and update once ``late`` readings belong to it.
+
+    ``late`` comes from ``preferred_late_readings``.  Besides these rows, the row before each
+    changes, since its next quantity does.  Only hours that receive a reading are labelled again,
+    together with the nearest refined rows outside them, so no item is ordered as a whole.
+    """
+    hour = F.substring(F.col("inventory_time").cast("string"), 1, 13).alias("_hour")
+    rows = refined.select(*SILVER_COLS, hour)
+    touched = late.select("item", hour).distinct().withColumn("_touched", F.lit(True))
+    row = F.struct("inventory_time", *[c for c in SILVER_COLS if c not in ("item", "inventory_time")])
+    edges = rows.groupBy("item", "_hour").agg(F.min(row).alias("_first"), F.max(row).alias("_last")).join(
+        touched, ["item", "_hour"], "full")
+    outside = F.col("_touched").isNull()
+
+    def nearest(order: Column, edge: str) -> DataFrame:
+        earlier = Window.partitionBy("item").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        found = edges.withColumn("_near", F.last(F.when(outside, F.col(edge)), ignorenulls=True).over(earlier))
+        return found.filter(F.col("_touched") & F.col("_near").isNotNull()).select("item", "_near.*").select(*SILVER_COLS)
+
+    # The row before an hour may change; the one after it only lends its quantity.
+    around = (nearest(F.col("_hour"), "_last").withColumn("_kept", F.lit(True))
+              .union(nearest(F.col("_hour").desc(), "_first").withColumn("_kept", F.lit(False))))
+    around = around.groupBy(*SILVER_COLS).agg(F.max("_kept").alias("_kept"))
+    inside = rows.join(touched, ["item", "_hour"], "left_semi").join(late, ["item", "inventory_time"], "left_anti")
+    former = [F.col(c).alias("_old_" + c) for c in TREND_COLS]
+    stored = inside.select(*SILVER_COLS, F.lit(True).alias("_kept")).union(around).select(
+        *BRONZE_COLS, "_kept", *former, F.lit("update").alias("action"), F.lit(False).alias("_late"), F.col("date").alias("former_date"))
+    new = late.select(*BRONZE_COLS, F.lit(True).alias("_kept"), F.when(F.col("held"), "update").otherwise("insert").alias("action"),
+                      F.lit(True).alias("_late"), "former_date")
+    labelled = quantity_trend(stored.unionByName(new, allowMissingColumns=True))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col("_old_" + c)) for c in TREND_COLS])
+    return labelled.filter(F.col("_kept") & (F.col("_late") | ~same)).select("action", *SILVER_COLS, "former_date")
 
 
 # ---------------------------------------------------------------- totals layer
@@ -229,22 +250,15 @@ def daily_totals(rows: DataFrame) -> DataFrame:
     return totals_per_group(rows, GOLD_KEYS, "quantity", "inventory_time").select(*GOLD_COLS)
 
 
-def gold_bootstrap(silver: DataFrame, seed_item: str) -> DataFrame:
-    """Daily totals of the seed item from the refined table."""
-    return daily_totals(silver.filter(F.col("item") == seed_item))
-
-
 def refresh_totals(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Changed and new total rows after adding refined readings newer than each group's time.
 
     A stored group (item, date) with latest time L gains the quantities of its rows
-    newer than L; a group absent from the totals is summed from scratch.  The stored
-    totals are small (one row per item and day) and are broadcast after a count.
+    newer than L; a group absent from the totals is summed from scratch.
     """
     g = gold.select(F.col("item").alias("_g_item"), F.col("date").alias("_g_date"),
                     F.col("total_quantity").alias("_g_total"), F.col("last_updated_at").alias("_g_last"),
                     F.lit(True).alias("_in_g"))
-    g = counted(g)
     on = (F.col("item") == F.col("_g_item")) & F.col("date").eqNullSafe(F.col("_g_date"))
     joined = silver.select("item", "date", "quantity", "inventory_time").join(g, on, "left")
     fresh = joined.filter(F.col("_in_g").isNull() | (F.col("inventory_time") > F.col("_g_last")))
@@ -261,11 +275,9 @@ def refresh_totals(gold: DataFrame, silver: DataFrame) -> DataFrame:
 def prior_total_pairs(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Each refined reading paired with every stored total of its item that it is newer than.
 
-    Dates are ignored, so the fan-out per reading is at most the item's number of
-    stored days; the stored totals are broadcast after a count.
+    Dates are ignored, so the fan-out per reading is at most the item's number of stored days.
     """
-    g = counted(gold.select(F.col("item").alias("_g_item"), F.col("date").alias("gold_date"),
-                            "total_quantity", "last_updated_at"))
+    g = gold.select(F.col("item").alias("_g_item"), F.col("date").alias("gold_date"), "total_quantity", "last_updated_at")
     s = silver.select("item", "date", "inventory_time", "quantity")
     on = (F.col("item") == F.col("_g_item")) & (F.col("inventory_time") > F.col("last_updated_at"))
     return s.join(g, on, "inner").select("item", "date", "inventory_time", "quantity", "gold_date",
@@ -286,12 +298,12 @@ def add_latest_totals(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """
     g = gold.select(F.col("item").alias("_g_item"), F.col("total_quantity").alias("_g_total"),
                     F.col("last_updated_at").alias("_g_last"))
-    oldest = counted(g.groupBy("_g_item").agg(F.min("_g_last").alias("_oldest")))
+    oldest = g.groupBy("_g_item").agg(F.min("_g_last").alias("_oldest"))
     paired = silver.join(oldest, F.col("item") == F.col("_g_item"), "inner").filter(
         F.col("inventory_time") > F.col("_oldest"))
     per_time = paired.groupBy("item", "date", "inventory_time").agg(F.sum("quantity").alias("_sum"))
     newest = latest_per_group(per_time, ["item", "date"], ["inventory_time"], ["_sum"])
-    older = newest.join(counted(g), (F.col("item") == F.col("_g_item")) & (F.col("_g_last") < F.col("inventory_time")))
+    older = newest.join(g, (F.col("item") == F.col("_g_item")) & (F.col("_g_last") < F.col("inventory_time")))
     chosen = older.groupBy("item", "date", "inventory_time").agg(
         F.first("_sum").alias("_sum"), F.count(F.lit(1)).alias("_pairs"),
         F.max(F.struct("_g_last", "_g_total")).alias("_chosen"))
@@ -304,198 +316,33 @@ def add_latest_totals(gold: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def upsert_totals(gold: DataFrame, changed: DataFrame) -> DataFrame:
-    """Totals with ``changed`` rows replacing stored rows of the same (item, date)."""
-    keys = changed.select(*[F.col(k).alias("_u_" + k) for k in GOLD_KEYS])
-    on = None
-    for k in GOLD_KEYS:
-        term = F.col(k).eqNullSafe(F.col("_u_" + k))
-        on = term if on is None else on & term
-    kept = gold.join(keys, on, "left_anti")
-    return kept.select(*GOLD_COLS).unionByName(changed.select(*GOLD_COLS))
-
-
-# ---------------------------------------------------------------- stored layers
-
-@dataclass
-class LayerPaths:
-    """Locations of the three stored layers and a folder for staged writes."""
-    root: str
-    bronze: str = ""
-    silver: str = ""
-    gold: str = ""
-    staging: str = ""
-    marks: str = ""
-    arrivals: str = ""
-    arrival_items: str = ""
-
-    def __post_init__(self):
-        self.bronze = self.bronze or f"{self.root}/raw"
-        self.silver = self.silver or f"{self.root}/refined"
-        self.gold = self.gold or f"{self.root}/totals"
-        self.staging = self.staging or f"{self.root}/_staging"
-        self.marks = self.marks or f"{self.root}/marks"
-        self.arrivals = self.arrivals or f"{self.root}/_arrivals"
-        self.arrival_items = self.arrival_items or f"{self.root}/_arrival_items"
-
-    @property
-    def progress(self) -> str:
-        """Log of finished steps, which later runs continue from."""
-        return f"{self.root}/_progress"
-
-
-@dataclass
-class LayeredRun:
-    """Runs raw ingestion, refinement and totals over successive message batches.
-
-    The first batch bootstraps the refined table from the seed item at the seed hour
-    and the totals from the seed item; each later batch extends both incrementally,
-    rewriting only the partitions that change.  Progress is kept next to the tables, so any
-    step can run in a process of its own: a refresh takes in every batch not yet refined.
+    """Totals with ``changed`` rows replacing stored rows of the same (item, date), each of which either side holds once."""
+    rows = gold.select(*GOLD_COLS, F.lit(0).alias("_new")).unionByName(changed.select(*GOLD_COLS, F.lit(1).alias("_new")))
+    held = rows.groupBy(*GOLD_KEYS).agg(F.max(F.struct("_new", "total_quantity", "last_updated_at")).alias("_row"))
+    return held.select(*GOLD_KEYS, "_row.total_quantity", "_row.last_updated_at")
+
+
+def reconciled_totals(stored: DataFrame, refined: DataFrame) -> DataFrame:
+    """Stored daily totals next to those recomputed from the refined table, one row per item and day of either.
+
+    ``status`` is 'missing' for a group that only the refined table has, 'extra' for one that
+    only the stored totals have, 'match' if total and time agree, else 'wrong'.  NULL equals NULL.
     """
-    spark: SparkSession
-    paths: LayerPaths
-    allowed: list[str]
-    seed_item: str
-    seed_hour: int
-
-    @property
-    def item_bound(self) -> int:
-        return len(self.allowed)
-
-    def last(self, step: str) -> int:
-        """Number of the last batch that finished ``step`` ('ingested', 'seeded' or 'refined'), 0 if none did."""
-        try:
-            log = self.spark.read.schema("step string, batch int").parquet(self.paths.progress)
-            return log.filter(F.col("step") == step).agg(F.max("batch")).first()[0] or 0
-        except AnalysisException:
-            return 0
-
-    def _finish(self, step: str, batch: int) -> None:
-        (self.spark.createDataFrame([(step, batch)], "step string, batch int").coalesce(1)
-             .write.mode("append").parquet(self.paths.progress))
-
-    def _stage(self, name: str) -> str:
-        return f"{self.paths.staging}/{name}-{self.last('ingested')}-{uuid.uuid4().hex[:8]}"
-
-    def ingest(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Parse one batch of messages once: keep the batch's raw rows, append them to the
-        raw table and note which items arrived with a reading time.
-
-        ``batch`` numbers the batches from 1 and defaults to the next one.  Ingesting a
-        finished batch again changes nothing.
-        """
-        done = self.last("ingested")
-        batch = batch or done + 1
-        if batch <= done:
-            return
-        landed = f"{self.paths.arrivals}/batch={batch}"
-        raw_readings(messages, self.allowed).write.mode("overwrite").parquet(landed)
-        rows = self.spark.read.schema(BRONZE_SCHEMA).parquet(landed)
-        partitioned_write(rows, self.paths.bronze, LAYER_PARTITIONS, mode="append")
-        (rows.filter(F.col("inventory_time").isNotNull()).select("item").distinct()
-             .withColumn("batch_no", F.lit(batch)).write.mode("append").parquet(self.paths.arrival_items))
-        self._finish("ingested", batch)
-
-    def _arrived(self) -> DataFrame:
-        schema = declared(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
-                          + ", batch int")
-        return self.spark.read.schema(schema).parquet(self.paths.arrivals)
-
-    def refresh_input(self, prior: DataFrame) -> DataFrame:
-        """Raw rows a refresh must consider.
-
-        After an incremental refresh every reading then stored of a refined item is at or
-        below the item's mark, so only batches not yet refined can add rows for those items;
-        earlier batches are read only for items the refined table has not seen yet.
-        Right after the seed (which keeps one hour of one item) all raw rows are read.
-        """
-        refined = self.last("refined")
-        if not refined:
-            return read_bronze(self.spark, self.paths.bronze)
-        arrived = self._arrived()
-        rows = arrived.filter(F.col("batch") > refined)
-        unseen = (self.spark.read.parquet(self.paths.arrival_items).filter(F.col("batch_no") <= refined)
-                  .select("item").distinct().join(prior.select("item").distinct(), "item", "left_anti"))
-        if not unseen.isEmpty():
-            rows = rows.unionByName(arrived.filter(F.col("batch") <= refined).join(unseen, "item", "left_semi"))
-        return rows.select(*BRONZE_COLS)
-
-    def bootstrap_silver(self) -> None:
-        raw = read_bronze(self.spark, self.paths.bronze)
-        partitioned_write(silver_bootstrap(raw, self.seed_item, self.seed_hour), self.paths.silver,
-                          LAYER_PARTITIONS, mode="overwrite")
-        self._finish("seeded", self.last("ingested"))
-
-    def bootstrap_gold(self) -> None:
-        silver = read_silver(self.spark, self.paths.silver)
-        partitioned_write(gold_bootstrap(silver, self.seed_item), self.paths.gold, GOLD_PARTITIONS,
-                          mode="overwrite")
-
-    def refresh_silver(self) -> DataFrame:
-        """Extend the refined table in place; returns the staged changes with their action."""
-        spark, batch = self.spark, self.last("ingested")
-        prior = read_silver(spark, self.paths.silver)
-        marks = high_water_mark(prior, ["item"], "inventory_time").withColumn(
-            "batch_no", F.lit(batch))
-        marks.write.mode("append").parquet(self.paths.marks)
-
-        raw = self.refresh_input(prior)
-        staged_admitted = self._stage("refined-admitted")
-        admitted_rows(prior, raw, self.item_bound).write.mode("overwrite").parquet(staged_admitted)
-        admitted = spark.read.schema(BRONZE_SCHEMA).parquet(staged_admitted)
-        staged_changes = self._stage("refined-changes")
-        silver_changes(prior, admitted).write.mode("overwrite").parquet(staged_changes)
-        changes = spark.read.parquet(staged_changes)
-        split = SilverChanges.split(changes)
-
-        touched = counted(changes.select(*LAYER_PARTITIONS).distinct())
-        in_touched = prior.join(touched, null_safe_on(prior, touched, LAYER_PARTITIONS), "left_semi")
-        new_parts = apply_silver_changes(in_touched, split, self.item_bound)
-        replace_partitions_staged(spark, new_parts, self.paths.silver, LAYER_PARTITIONS,
-                                  self._stage("refined"), SILVER_SCHEMA)
-        self._finish("refined", batch)
-        return changes
-
-    def refresh_gold(self, inserted: DataFrame) -> None:
-        """Upsert totals changed by newly admitted refined rows, rewriting touched days only.
-
-        Repaired rows keep their time and quantity, so only admitted rows can be newer
-        than a stored total.
-        """
-        spark = self.spark
-        gold = read_gold(spark, self.paths.gold)
-        staged = self._stage("totals-changes")
-        refresh_totals(gold, inserted).write.mode("overwrite").parquet(staged)
-        changed = spark.read.parquet(staged)
-        days = counted(changed.select("date").distinct())
-        gold_days = gold.join(days, null_safe_on(gold, days, ["date"]), "left_semi")
-        replace_partitions_staged(spark, upsert_totals(gold_days, changed), self.paths.gold,
-                                  GOLD_PARTITIONS, self._stage("totals"), GOLD_SCHEMA)
-
-    def bootstrap(self) -> None:
-        self.bootstrap_silver()
-        self.bootstrap_gold()
-
-    def refresh(self) -> DataFrame:
-        changes = self.refresh_silver()
-        self.refresh_gold(changes.filter(F.col("action") == "insert").drop("action"))
-        return changes
-
-    def update(self) -> None:
-        """Seed the refined and totals tables if they are not there yet, else refresh them."""
-        if self.last("seeded"):
-            self.refresh()
-        else:
-            self.bootstrap()
-
-    def run_batch(self, messages: DataFrame) -> None:
-        self.ingest(messages)
-        self.update()
-
-    def marks_table(self) -> DataFrame:
-        """Per refresh, each item's latest refined time just before it, with the refresh's batch_no."""
-        return self.spark.read.parquet(self.paths.marks)
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*GOLD_KEYS, F.struct("total_quantity", "last_updated_at").alias(name))
+
+    both = side(stored, "s").unionByName(side(daily_totals(refined), "r"), allowMissingColumns=True)
+    held = both.groupBy(*GOLD_KEYS).agg(F.max("s").alias("s"), F.max("r").alias("r"))
+    status = (F.when(F.col("s").isNull(), "missing").when(F.col("r").isNull(), "extra")
+               .when(F.col("s").eqNullSafe(F.col("r")), "match").otherwise("wrong"))
+    return held.select(
+        *GOLD_KEYS, F.col("s.total_quantity").alias("stored_total"), F.col("r.total_quantity").alias("recomputed_total"),
+        F.try_subtract("r.total_quantity", "s.total_quantity").alias("difference"),
+        F.col("s.last_updated_at").alias("stored_updated_at"), F.col("r.last_updated_at").alias("recomputed_updated_at"),
+        status.alias("status"))
+
 
+# ---------------------------------------------------------------- message batches
 
 def batch_bounds(cuts: list[str]) -> list[tuple[str | None, str | None]]:
     """Half-open broker-time ranges of the batches cut at ``cuts``."""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.functions.readings import hour_bucket
-from lakeops.operators.joins import counted
 from lakeops.session import new_work_dir
 from lakeops.sources.schemas import declared
 from lakeops.sources.tables import (external_table, overwrite_partitions, partitioned_write,
@@ -123,14 +122,13 @@ def purchases_register_partitions(spark: SparkSession, data_dir: str) -> DataFra
     return spark.table(name).select(*TABLE_SCHEMA.fieldNames())
 
 
-
 def purchases_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per write batch: its rows and hour partitions, and how many of them land in hours an
     earlier batch already wrote, which is what an hour-partition overwrite would replace."""
     rows = read_input(spark, data_dir, "purchases").select("batch_no", hour_bucket(F.col(TIME_COL)).alias(BUCKET))
     # A NULL time has its own partition; an empty name can never be a real hour bucket.
     part = F.coalesce(F.col(BUCKET), F.lit(""))
-    first = counted(rows.groupBy(part.alias("_part")).agg(F.min("batch_no").alias("_first")))
+    first = rows.groupBy(part.alias("_part")).agg(F.min("batch_no").alias("_first"))
     tagged = rows.join(first, part == F.col("_part")).withColumn("_late", F.col("batch_no") > F.col("_first"))
     return tagged.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("row_count"),

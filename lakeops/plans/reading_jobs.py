@@ -16,8 +16,8 @@ from lakeops.functions import json_fields as J
 from lakeops.functions.readings import compact_date as compact_date_col
 from lakeops.functions.readings import hour_of_day, reading_time
 from lakeops.operators import relational as R
-from lakeops.operators.joins import bounded
 from lakeops.plans import layers as L
+from lakeops.plans.layered_run import LayeredRun, LayerPaths
 from lakeops.session import new_work_dir
 from lakeops.sources.tables import (external_table, partitioned_write, read_input, register_new_partitions, spread,
                                     table_scan)
@@ -32,8 +32,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "inventory_messages"))
 
 
-def _allowed(spark: SparkSession, data_dir: str, allowed: list[str] | None) -> list[str]:
-    return list(allowed) if allowed is not None else L.tracked_items(read_input(spark, data_dir, "item_catalog"))
+def _allowed(spark: SparkSession, data_dir: str, allowed: DataFrame | list[str] | None) -> DataFrame | list[str]:
+    return L.tracked_items(read_input(spark, data_dir, "item_catalog")) if allowed is None else allowed
 
 
 def _raw(spark, data_dir, allowed=None, before: str | None = None, since: str | None = None) -> DataFrame:
@@ -73,12 +73,11 @@ def reading_time_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_item_filter(spark: SparkSession, data_dir: str, allowed: list[str] | None = None) -> DataFrame:
     """Messages whose payload item is exactly an allowed code, with item and quantity."""
-    codes = _allowed(spark, data_dir, allowed)
     obj = F.col("_obj")
     parsed = J.fields_once(L.payload(_messages(spark, data_dir)),
                            [J.string_field(obj, "item").alias("item"), J.bigint_field(obj, "quantity").alias("quantity")],
                            keep=["msg_id"])
-    return parsed.filter(F.col("item").isin(codes))
+    return L.of_allowed_items(parsed, _allowed(spark, data_dir, allowed)).select("msg_id", "item", "quantity")
 
 
 # ------------------------------------------------------------------ raw layer
@@ -114,7 +113,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Checks in order: NULL value, malformed (not a JSON object), unknown item (not
     exactly a catalog code), bad time, bad quantity.  Tracked or not does not matter.
     """
-    codes = L.catalog_items(read_input(spark, data_dir, "item_catalog"))
+    known = read_input(spark, data_dir, "item_catalog").select(F.col("item").alias("_item"), F.lit(True).alias("_known")).distinct()
     msgs = _messages(spark, data_dir)
     obj = F.col("_obj")
     checked = J.fields_once(L.payload(msgs), [
@@ -122,10 +121,10 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         obj.isNull().alias("_malformed"),
         J.string_field(obj, "item").alias("_item"),
         reading_time(J.string_field(obj, "ts")).alias("_t"),
-        J.bigint_field(obj, "quantity").alias("_q")], keep=["msg_id", "broker_time"])
+        J.bigint_field(obj, "quantity").alias("_q")], keep=["msg_id", "broker_time"]).join(known, "_item", "left")
     reason = (F.when(F.col("_null"), "null_value")
                .when(F.col("_malformed"), "malformed")
-               .when(F.col("_item").isNull() | ~F.col("_item").isin(codes), "unknown_item")
+               .when(F.col("_known").isNull(), "unknown_item")
                .when(F.col("_t").isNull(), "bad_time")
                .when(F.col("_q").isNull(), "bad_quantity"))
     out = checked.select("msg_id", reason.alias("reason"), "raw_value", "broker_time").filter(F.col("reason").isNotNull())
@@ -159,8 +158,7 @@ def rows_after_mark(spark: SparkSession, data_dir: str, cut: str = BATCH_CUTS[0]
     codes = _allowed(spark, data_dir, None)
     marks = R.high_water_mark(_raw(spark, data_dir, codes, before=cut), ["item"], "inventory_time")
     rows = _raw(spark, data_dir, codes)
-    return R.rows_after_mark(rows, marks, ["item"], "inventory_time", marks_bound=len(codes)).select(
-        *L.BRONZE_COLS, "mark_time")
+    return R.rows_after_mark(rows, marks, ["item"], "inventory_time").select(*L.BRONZE_COLS, "mark_time")
 
 
 def latest_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,47 +182,43 @@ def quantity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ refined and totals layers
 
-def _run(spark, data_dir, name, batches: int, cuts=BATCH_CUTS, seed_item=SEED_ITEM, seed_hour=SEED_HOUR,
-         gold: bool = True) -> L.LayeredRun:
-    """Run the layers over the first ``batches`` message batches."""
-    codes = _allowed(spark, data_dir, None)
-    run = L.LayeredRun(spark, L.LayerPaths(new_work_dir(spark, name)), codes, seed_item, seed_hour)
+def layered_run(spark: SparkSession, data_dir: str, root: str, kind: type[LayeredRun] = LayeredRun) -> LayeredRun:
+    """The run over the stored layers at ``root``, with the items the catalog tracks; nothing is read or written yet."""
+    return kind(spark, LayerPaths(root), _allowed(spark, data_dir, None), SEED_ITEM, SEED_HOUR)
+
+
+def message_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The messages in the four batches they arrive in."""
     msgs = _messages(spark, data_dir)
-    for start, end in L.batch_bounds(cuts)[:batches]:
-        run.ingest(L.messages_between(msgs, start, end))
-        if not run.last("seeded"):
-            run.bootstrap_silver()
-            if gold:
-                run.bootstrap_gold()
-        elif gold:
-            run.refresh()
-        else:
-            run.refresh_silver()
+    return [L.messages_between(msgs, start, end) for start, end in L.batch_bounds(BATCH_CUTS)]
+
+
+def _run(spark, data_dir, name, batches: int, totals: int | None = None) -> LayeredRun:
+    """Run the layers over the first ``batches`` message batches, the totals only over the first ``totals`` of them."""
+    run = layered_run(spark, data_dir, new_work_dir(spark, name))
+    for number, messages in enumerate(message_batches(spark, data_dir)[:batches], start=1):
+        run.ingest(messages)
+        run.refresh_refined()
+        if totals is None or number <= totals:
+            run.refresh_totals()
     return run
 
 
 def silver_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table seeded from the first batch: seed item, seed hour."""
-    run = _run(spark, data_dir, "refined-seed", 1, gold=False)
+    run = _run(spark, data_dir, "refined-seed", 1, totals=0)
     return L.read_silver(spark, run.paths.silver)
 
 
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table after the seed batch and one incremental refresh."""
-    run = _run(spark, data_dir, "refined-incremental", 2, gold=False)
+    run = _run(spark, data_dir, "refined-incremental", 2, totals=0)
     return L.read_silver(spark, run.paths.silver)
 
 
 def silver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows one incremental refresh updates or inserts, with the action."""
-    codes = _allowed(spark, data_dir, None)
-    run = L.LayeredRun(spark, L.LayerPaths(new_work_dir(spark, "refined-candidates")), codes, SEED_ITEM, SEED_HOUR)
-    msgs = _messages(spark, data_dir)
-    (s1, e1), (s2, e2) = L.batch_bounds(BATCH_CUTS)[:2]
-    run.ingest(L.messages_between(msgs, s1, e1))
-    run.bootstrap_silver()
-    run.ingest(L.messages_between(msgs, s2, e2))
-    return run.refresh_silver()
+    return _run(spark, data_dir, "refined-candidates", 2, totals=0).changes(after=(1, 0)).select("action", *L.SILVER_COLS)
 
 
 def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,9 +232,7 @@ def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_for_new_items(spark: SparkSession, data_dir: str, cut: str = BATCH_CUTS[1]) -> DataFrame:
     """Raw rows before ``cut`` of items the seeded refined table has never seen."""
     seeded = silver_bootstrap(spark, data_dir)
-    codes = _allowed(spark, data_dir, None)
-    rows = _raw(spark, data_dir, codes, before=cut)
-    return R.rows_for_new_keys(rows, seeded, ["item"], known_bound=len(codes)).select(*L.BRONZE_COLS)
+    return R.rows_for_new_keys(_raw(spark, data_dir, before=cut), seeded, ["item"]).select(*L.BRONZE_COLS)
 
 
 def gold_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +249,8 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seed_and_refined(spark, data_dir, name):
     """Seeded totals G and refined table S after one refresh, both stored."""
-    run = _run(spark, data_dir, name, 1)
-    gold_path = run.paths.gold
-    run.ingest(L.messages_between(_messages(spark, data_dir), *L.batch_bounds(BATCH_CUTS)[1]))
-    run.refresh_silver()
-    return run, L.read_gold(spark, gold_path), L.read_silver(spark, run.paths.silver)
+    run = _run(spark, data_dir, name, 2, totals=1)
+    return run, L.read_gold(spark, run.paths.gold), L.read_silver(spark, run.paths.silver)
 
 
 def join_prior_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +276,7 @@ def gold_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_gold(spark, path)
 
 
-def _layered(spark, data_dir, name="layered") -> L.LayeredRun:
+def _layered(spark, data_dir, name="layered") -> LayeredRun:
     return _run(spark, data_dir, name, len(BATCH_CUTS) + 1)
 
 
@@ -303,17 +292,12 @@ def layered_run_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     Batch 2 is ingested twice and batch 3 is never refined; the refresh after batch 4
     catches up from what is stored.
     """
-    codes, root, msgs = _allowed(spark, data_dir, None), new_work_dir(spark, "layered-restarts"), _messages(spark, data_dir)
-
-    def run() -> L.LayeredRun:
-        return L.LayeredRun(spark, L.LayerPaths(root), codes, SEED_ITEM, SEED_HOUR)
-
-    batches = [L.messages_between(msgs, start, end) for start, end in L.batch_bounds(BATCH_CUTS)]
+    root, batches = new_work_dir(spark, "layered-restarts"), message_batches(spark, data_dir)
     for number, refined in ((1, True), (2, False), (2, True), (3, False), (4, True)):
-        run().ingest(batches[number - 1], number)
+        layered_run(spark, data_dir, root).ingest(batches[number - 1], number)
         if refined:
-            run().update()
-    paths, keys = run().paths, ["item", "date"]
+            layered_run(spark, data_dir, root).update()
+    paths, keys = LayerPaths(root), ["item", "date"]
     raw = L.read_bronze(spark, paths.bronze).groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_readings"))
     refined = L.read_silver(spark, paths.silver).groupBy(*keys).agg(F.count(F.lit(1)).alias("refined_readings"))
     totals = L.read_gold(spark, paths.gold)
@@ -325,6 +309,16 @@ def layered_run_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("total_quantity").alias("total_quantity"), F.max("last_updated_at").alias("last_updated_at"))
 
 
+def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored totals next to recomputed ones, after the last batch was refined but its totals were not refreshed."""
+    return _run(spark, data_dir, "totals-behind", len(BATCH_CUTS) + 1, totals=len(BATCH_CUTS)).reconcile_totals()
+
+
+def late_readings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that merging the late readings into the refined table inserts and updates; the totals follow."""
+    return _layered(spark, data_dir, "layered-backfill").backfill().select("action", *L.SILVER_COLS)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw, refined and totals tables after the layered run."""
     run = _layered(spark, data_dir, "layered-counts")
@@ -351,8 +345,7 @@ def gold_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the batch-by-batch refinement never admits, with their batch and blocking mark."""
     run = _layered(spark, data_dir, "layered-late")
-    codes = run.allowed
-    rows = L.raw_readings(_messages(spark, data_dir), codes, keep=["broker_time"])
+    rows = L.raw_readings(_messages(spark, data_dir), run.allowed, keep=["broker_time"])
     readings = (rows.filter(F.col("inventory_time").isNotNull())
                 .groupBy("item", "inventory_time")
                 .agg(F.max("quantity").alias("quantity"), F.min("broker_time").alias("_first")))
@@ -361,8 +354,7 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     late = late.withColumn("batch_no", L.batch_number(F.col("_first"), BATCH_CUTS))
     marks = run.marks_table().select("item", F.col("batch_no").alias("_judged"), "mark_time")
     judged = late.withColumn("_judged", F.greatest(F.col("batch_no"), F.lit(2)))
-    # At most one mark per allowed item and refresh: a proven bound.
-    out = judged.join(bounded(marks, len(codes) * (len(BATCH_CUTS) + 1)), ["item", "_judged"], "left")
+    out = judged.join(marks, ["item", "_judged"], "left")
     return out.select("item", "inventory_time", "quantity", "batch_no", "mark_time")
 
 

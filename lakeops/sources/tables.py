@@ -7,10 +7,15 @@ and then replaces only those partitions (dynamic partition overwrite).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeops.operators.mutate import same_keys
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as ``<data_dir>/<name>.parquet``."""
@@ -41,6 +46,21 @@ def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, known to be empty when queries are planned."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``table_scan``, or no rows if nothing was ever written to ``path``."""
+    try:
+        return table_scan(spark, path, schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return no_rows(spark, schema)
+
+
 def matching_partitions(df: DataFrame, cols: list[str], glob: str) -> DataFrame:
     """Rows whose partition folders ``cols`` match ``a/b/c``, where '*' stands for any text within a level.
 
@@ -73,15 +93,28 @@ def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
-def replace_partitions_staged(spark: SparkSession, df: DataFrame, path: str, cols: list[str],
-                              staging: str, schema: StructType) -> None:
-    """Replace the partitions of ``df`` at ``path`` even when ``df`` reads ``path``.
+def in_partitions_of(table: DataFrame, rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of a stored ``table`` in the partitions that ``rows`` fall into; NULL is a partition, too.
+
+    Only folders within the range of the first partition column are read.
+    """
+    first = F.col(cols[0])
+    low, high = rows.agg(F.min(first), F.max(first)).first()
+    return same_keys(table.filter(first.isNull() | first.between(low, high)), rows.select(*cols).distinct(), cols, "left_semi")
+
+
+def empty_partitions(table: DataFrame, gone: DataFrame, cols: list[str]) -> None:
+    """Remove all rows of the partitions listed in ``gone`` from a stored ``table``.
 
-    The new content is written to ``staging`` first, which cuts the lineage to the
-    table, and then moved in with a dynamic partition overwrite.
+    A dynamic overwrite leaves partitions alone that get no rows, so a partition that
+    lost its last row is overwritten by itself with an empty file.
     """
-    df.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.schema(schema).parquet(staging), path, cols)
+    if gone.isEmpty():
+        return
+    stored = same_keys(table.select(*cols, F.col("_metadata.file_path").alias("_file")), gone, cols, "left_semi")
+    empty = no_rows(table.sparkSession, table.drop(*cols).schema)
+    for row in stored.select(F.regexp_extract("_file", "^(.*)/[^/]*$", 1)).distinct().collect():
+        empty.write.mode("overwrite").parquet(unquote(row[0]))
 
 
 def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:

@@ -79,10 +79,10 @@ def topic_subscribe(spark: SparkSession, data_dir: str, topic: str = READINGS_TO
     return spark.read.parquet(f"{root}/sink").select("partition", "offset", "key", "value", "timestamp")
 
 
-def messages_to_bronze_stream(spark: SparkSession, data_dir: str, allowed: list[str] | None = None) -> DataFrame:
+def messages_to_bronze_stream(spark: SparkSession, data_dir: str, allowed: DataFrame | list[str] | None = None) -> DataFrame:
     """Ingest the readings topic into the raw table every 5 seconds, checkpointed, partitioned by
     date and hour; stopped and resumed once, the table holds each message's row once."""
-    codes = list(allowed) if allowed is not None else L.tracked_items(read_input(spark, data_dir, "item_catalog"))
+    codes = L.tracked_items(read_input(spark, data_dir, "item_catalog")) if allowed is None else allowed
     root = new_work_dir(spark, "raw-stream")
     for _ in range(2):
         stream = S.table_as_stream(spark, _path(data_dir, "inventory_messages"), MESSAGE_SCHEMA)

@@ -59,7 +59,7 @@ def run_available(stream: DataFrame, path: str, checkpoint: str, partition_cols:
     """Process everything available now, then stop; a rerun resumes from the checkpoint."""
     q = start_table_sink(stream, path, checkpoint, partition_cols, available_now=True)
     q.awaitTermination()
-    _raise_if_failed(q)
+    raise_if_failed(q)
 
 
 def run_until_caught_up(stream: DataFrame, path: str, checkpoint: str, partition_cols: list[str] = (),
@@ -70,10 +70,11 @@ def run_until_caught_up(stream: DataFrame, path: str, checkpoint: str, partition
         q.processAllAvailable()
     finally:
         q.stop()
-    _raise_if_failed(q)
+    raise_if_failed(q)
 
 
-def _raise_if_failed(q: StreamingQuery) -> None:
+def raise_if_failed(q: StreamingQuery) -> None:
+    """Raise the error that ended a query, if one did."""
     err = q.exception()
     if err is not None:
         raise err

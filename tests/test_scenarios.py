@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeops.operators import keyed as K
 from lakeops.operators import mutate as M
 from lakeops.plans import layers as L
+from lakeops.plans.layered_run import LayeredRun, LayerPaths
 from lakeops.sources.schemas import declared
 from lakeops.sources.versioned import VersionedTable
 
@@ -46,7 +47,7 @@ BATCHES = [
 @pytest.fixture()
 def layered(spark):
     root = tempfile.mkdtemp(prefix="lakeops-layers-")
-    return L.LayeredRun(spark, L.LayerPaths(root), ["MILK", "BUTTER"], "MILK", 9)
+    return LayeredRun(spark, LayerPaths(root), ["MILK", "BUTTER"], "MILK", 9)
 
 
 def _totals(spark, path):
@@ -71,16 +72,16 @@ def test_layered_run_true_totals_and_refined_rows(spark, layered):
                               ("MILK", "10:00"): (9, 12, -3, "drop"), ("MILK", "10:30"): (12, 12, 0, "no_change")}
     assert L.read_bronze(spark, run.paths.bronze).count() == 11
     # Running the last refresh again with no new messages changes nothing.
-    run.refresh()
+    run.update()
     assert _totals(spark, run.paths.gold) == expected_totals[-1]
 
 
 def test_separate_runs_catch_up_and_ignore_a_repeated_ingest(spark, layered):
     for b, rows in enumerate(BATCHES):
         for _ in range(2):  # each step knows only the stored tables; every ingest is repeated
-            L.LayeredRun(spark, layered.paths, layered.allowed, "MILK", 9).ingest(_msgs(spark, b + 1, rows, 100 * b), b + 1)
+            LayeredRun(spark, layered.paths, layered.allowed, "MILK", 9).ingest(_msgs(spark, b + 1, rows, 100 * b), b + 1)
         if b != 2:  # this refresh is missed
-            L.LayeredRun(spark, layered.paths, layered.allowed, "MILK", 9).update()
+            LayeredRun(spark, layered.paths, layered.allowed, "MILK", 9).update()
     assert L.read_bronze(spark, layered.paths.bronze).count() == 11
     assert _totals(spark, layered.paths.gold) == {("MILK", "20180831"): 38, ("BUTTER", "20180831"): 7, ("MILK", "20180901"): 12}
 
@@ -102,7 +103,7 @@ def test_original_totals_rule(spark, layered):
     for b in (1, 2, 3, None):
         if b is not None:
             run.ingest(_msgs(spark, b + 1, BATCHES[b], 100 * b))
-            run.refresh_silver()
+            run.refresh_refined()
         silver = L.read_silver(spark, run.paths.silver)
         gold = spark.createDataFrame(L.upsert_totals(gold, L.add_latest_totals(gold, silver)).collect(), L.GOLD_SCHEMA)
         seen.append({(r.item, r.date): r.total_quantity for r in gold.collect()})
