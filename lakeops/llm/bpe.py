@@ -14,7 +14,7 @@ import base64
 import gc
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,13 +22,16 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from lakeops.llm.chunks import ChunkEncoder
+from lakeops.llm.chunks import PartEncoder
 from lakeops.llm.frames import packed, ship_package, unpacked
+from lakeops.llm.words import slices
 
 # How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
+MAX_STATES = 200_000  # about 200 MB
+PIECES_KEPT = 1_200_000  # remembered with their ids, about 200 bytes each
 _NEVER = 1 << 62
 
 
@@ -70,6 +73,8 @@ class Transducer:
         self._reset()
 
     def _reset(self) -> None:
+        for state in getattr(self, "_states", {}).values():
+            state.arcs.clear()  # states lead to each other in circles, which would keep all of them
         self._start = _State(b"", ((0, b"", ()),))
         self._states = {(b"", self._start.paths): self._start}
 
@@ -196,17 +201,11 @@ def decode_stream(ids: np.ndarray, tokens: np.ndarray, step: int = 1 << 16) -> I
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> ChunkEncoder:
-    """Encoder of a rank file, kept for the life of a worker process."""
+def _encoder(path: str) -> PartEncoder:
+    """Encoder of a rank file, kept for the life of a worker process together with the pieces it has encoded."""
     gc.set_threshold(200_000)  # states live long, so looking for garbage after every few of them is wasted
-    transducer, pieces = Transducer(read_ranks(path)), regex.compile(SPLIT_PATTERN)
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for chunk in chunks:
-            ids = [i for piece in pieces.findall(chunk) for i in transducer.encode(piece.encode())]
-            yield array("i", ids).tobytes()
-
-    return ChunkEncoder(encode)
+    encode = Transducer(read_ranks(path)).encode
+    return PartEncoder(regex.compile(SPLIT_PATTERN).findall, lambda new: (array("i", encode(p.encode())).tobytes() for p in new), PIECES_KEPT)
 
 
 @lru_cache(maxsize=1)
@@ -224,50 +223,45 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
 
 
-def _in_steps(change: Callable[[pa.RecordBatch], pa.Array], name: str, rows: int = 500) -> Callable:
-    """Replace the first column of each batch by ``change`` of it, a few rows at a time."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, rows):
-                part = batch.slice(lo, rows)
-                yield pa.RecordBatch.from_arrays([change(part.column(0)), *part.columns[1:]], names=[name, *part.schema.names[1:]])
-    return run
+def _decoded(parts: Iterable[np.ndarray], rank_file: str) -> pa.Array:
+    tokens = _tokens(rank_file)
+    return pa.array([b"".join(decode_stream(ids, tokens)) for ids in parts], pa.binary())
 
 
-def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with the column ``ids`` (token ids) in place of the text.
 
-    ``rank_file`` lies at the same path on every machine.  NULL and empty texts have no
-    ids.  An input column named ``ids`` is replaced.
+    ``decoded`` adds a column of that name with the bytes that the ids decode to, made in the
+    same pass.  ``rank_file`` lies at the same path on every machine.  NULL and empty
+    texts have no ids.  Input columns named like the new ones are replaced.
     """
     ship_package(docs.sparkSession)
+    names = ["ids", "decoded"] if decoded else ["ids"]
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_file)
-        raw = texts.to_pylist()
-        return _lists([encoder(t.decode("utf-8", "replace")) if t else b"" for t in raw])
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            ids = encoder([(text or b"").decode("utf-8", "replace") for text in part.column(0).to_pylist()])
+            back = [_decoded((np.frombuffer(i, dtype="<i4") for i in ids), rank_file)] if decoded else []
+            yield pa.RecordBatch.from_arrays([_lists(ids), *back, part.column(1)], names=[*names, "rest"])
 
-    names = {"text": text_col}
-    rows = packed(docs, **names).withColumn("text", F.col("text").cast("binary"))
-    coded = rows.mapInArrow(_in_steps(encode, "ids"), "ids array<int>, rest " + rows.schema["rest"].dataType.simpleString())
-    return unpacked(coded, [c for c in docs.columns if c != text_col], {}, {"ids": F.col("ids")})
+    rows = packed(docs, text=text_col).withColumn("text", F.col("text").cast("binary"))
+    schema = f"ids array<int>, {'decoded binary, ' if decoded else ''}rest {rows.schema['rest'].dataType.simpleString()}"
+    return unpacked(rows.mapInArrow(encode, schema), [c for c in docs.columns if c != text_col], {}, {c: F.col(c) for c in names})
 
 
-def decode_ids(coded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFrame:
+def decode_ids(coded: DataFrame, rank_file: str, ids_col: str = "ids", rows_at_once: int = 500) -> DataFrame:
     """``coded`` plus ``decoded``, the bytes of its token ids; NULL ids decode to nothing."""
     ship_package(coded.sparkSession)
 
-    def decode(ids: pa.Array) -> pa.Array:
-        tokens = _tokens(rank_file)
-        return pa.array([b"".join(decode_stream(i.values.to_numpy(), tokens)) if i.is_valid else b"" for i in ids],
-                        pa.binary())
-
-    names = {"ids": ids_col}
-    rows = packed(coded, **names).select(F.col("ids").alias("decoded"), "ids", "rest")
-    schema = rows.schema.jsonValue()
-    schema["fields"][0]["type"] = "binary"
-    back = rows.mapInArrow(_in_steps(decode, "decoded"), type(rows.schema).fromJson(schema))
-    return unpacked(back, coded.columns, names, {"decoded": F.col("decoded")})
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(lo, rows_at_once) for batch in batches for lo in range(0, batch.num_rows, rows_at_once)):
+            ids = (i.values.to_numpy() if i.is_valid else np.zeros(0, np.int32) for i in part.column(0))
+            yield pa.RecordBatch.from_arrays([_decoded(ids, rank_file), *part.columns], names=["decoded", *part.schema.names])
+
+    rows = packed(coded, ids=ids_col)
+    back = rows.mapInArrow(decode, StructType([StructField("decoded", BinaryType()), *rows.schema.fields]))
+    return unpacked(back, coded.columns, {"ids": ids_col}, {"decoded": F.col("decoded")})
 
 
 def default_rank_file() -> str:

@@ -1,4 +1,4 @@
-"""Encoding texts chunk by chunk, remembering chunks already seen.
+"""Encoding texts part by part, remembering parts already seen.
 
 Byte-level tokenizers split a text before each single space that stands between two other
 characters, whatever else they split.  So the ids of a text are those of its chunks
@@ -8,39 +8,50 @@ characters, whatever else they split.  So the ids of a text are those of its chu
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
-
-# Chunks remembered per worker process; beyond it those not seen lately are forgotten.
-MEMORY = 300_000
+from collections.abc import Callable, Hashable, Iterable
 
 _UNCLEAR = re.compile(r" \s|\s ")
 _CLEAR_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-class ChunkEncoder:
-    """Encodes texts through ``encode``, which maps a list of chunks to their ids as packed bytes."""
+class PartEncoder:
+    """Encodes texts by their parts: ``split`` lists a text's parts, ``encode`` maps a list of parts to their packed ids.
+
+    About ``memory`` parts are remembered; beyond it those not seen lately are forgotten.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], memory: int = MEMORY):
+    def __init__(self, split: Callable[[str], list[Hashable]], encode: Callable[[list[Hashable]], Iterable[bytes]], memory: int):
+        self._split = split
         self._encode = encode
         self._memory = memory
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        """Ids of a whole text, packed as ``encode`` packs them."""
-        if not text:
-            return b""
-        unclear = text[0] == " " or text[-1] == " " or _UNCLEAR.search(text)
-        first, *rest = _CLEAR_SPACE.split(text) if unclear else text.split(" ")
+        self._known: dict[Hashable, bytes] = {}
+        self._older: dict[Hashable, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of whole texts; all their new parts are encoded in one call."""
         if len(self._known) > self._memory // 2:
             self._known, self._older = {}, self._known
-        known, older, new = self._known, self._older, []
-        for chunk in set(rest).difference(known):
-            ids = older.get(chunk)
+        known, older = self._known, self._older
+        split = [self._split(text) for text in texts]
+        new = []
+        for part in set().union(*split).difference(known):
+            ids = older.get(part)
             if ids is None:
-                new.append(chunk)
+                new.append(part)
             else:
-                known[chunk] = ids
-        encoded = list(self._encode([first, *[" " + c for c in new]]))
-        known.update(zip(new, encoded[1:], strict=True))
-        return encoded[0] + b"".join(map(known.__getitem__, rest))
+                known[part] = ids
+        known.update(zip(new, self._encode(new), strict=True))
+        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+
+
+def _chunks(text: str) -> list[str | tuple[str]]:
+    """A text cut at its single spaces between other characters, without these spaces; the first chunk is a tuple."""
+    unclear = text[:1] == " " or text[-1:] == " " or _UNCLEAR.search(text)
+    chunks = _CLEAR_SPACE.split(text) if unclear else text.split(" ")
+    chunks[0] = (chunks[0],)
+    return chunks
+
+
+def chunk_encoder(encode: Callable[[list[str]], Iterable[bytes]], memory: int) -> PartEncoder:
+    """Encoder of texts by their chunks; ``encode`` gets chunks with their leading spaces."""
+    return PartEncoder(_chunks, lambda new: encode([c[0] if isinstance(c, tuple) else " " + c for c in new]), memory)

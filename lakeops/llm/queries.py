@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.bpe import decode_ids, default_rank_file, encode_texts
+from lakeops.llm.bpe import default_rank_file, encode_texts
 from lakeops.llm.infill import fill_in_middle, restore_texts
 from lakeops.llm.leaks import find_leaks
 from lakeops.llm.nearest import top_matches
@@ -55,7 +55,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Per document: number and digest of its token ids, and the digest of what they decode to."""
     path = rank_file or default_rank_file()
-    coded = decode_ids(encode_texts(read_input(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    coded = encode_texts(read_input(spark, data_dir, "documents").select("doc_id", "text"), path, decoded=True)
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

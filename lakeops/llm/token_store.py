@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import batched, groupby
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.chunks import ChunkEncoder
+from lakeops.llm.chunks import PartEncoder, chunk_encoder
 from lakeops.llm.frames import ship_package
-from lakeops.llm.words import mix
+from lakeops.llm.words import mix, slices
 
 PAGE_BYTES = 1 << 20
 BUCKET_KEYS = 4096
+CHUNKS_KEPT = 1_000_000  # different text chunks that a worker remembers with their ids
 END_ID = 0
 PAGE_SCHEMA = "shard int, page int, width int, ids binary, keys array<bigint>, starts array<bigint>"
 _LEVEL_ROOM = 2  # bits per key still without a slot
@@ -34,30 +35,33 @@ _PLACE = np.dtype([("shard", "<i4"), ("page", "<i4"), ("start", "<i8"), ("n", "<
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[ChunkEncoder, int]:
+def _encoder(path: str) -> tuple[PartEncoder, int]:
     """Chunk encoder of a tokenizer file and its bytes per id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # a text that spells out a special token is ordinary text
     width = 2 if tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
     vocabulary = tokenizer.get_vocab()
     opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that start with a space, which the file writes as "Ġ"
     opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=f"<u{width}")
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
+    def encode(chunks: list[str]) -> list[bytes]:
         # Chunks whose only space is their first character are encoded many at a time and told apart by it.
-        for together, group in groupby(chunks, lambda c: c.rfind(" ") == 0 and len(c) > 1):
-            for part in batched(group, 100 if together else 1):
-                ids = ids_of("".join(part))
-                starts = (np.flatnonzero(opens[ids]) * width).tolist() if together else [0]
-                packed_ids = ids.tobytes()
-                yield from [packed_ids[lo:hi] for lo, hi in zip(starts, [*starts[1:], len(packed_ids)], strict=True)]
+        joint = np.array([c.rfind(" ") == 0 and len(c) > 1 for c in chunks], dtype=bool)
+        groups = [*batched(np.flatnonzero(joint).tolist(), 200), *[(i,) for i in np.flatnonzero(~joint).tolist()]]
+        coded = tokenizer.encode_batch_fast(["".join([chunks[i] for i in group]) for group in groups], add_special_tokens=False)
+        out = [b""] * len(chunks)
+        for group, found in zip(groups, coded, strict=True):
+            ids = np.array(found.ids, dtype=f"<u{width}")
+            ends = [*(np.flatnonzero(opens[ids]) * width).tolist()[1:], len(ids) * width] if len(group) > 1 else [len(ids) * width]
+            packed_ids, lo = ids.tobytes(), 0
+            for i, hi in zip(group, ends, strict=True):
+                out[i], lo = packed_ids[lo:hi], hi
+        return out
 
-    return ChunkEncoder(encode), width
+    return chunk_encoder(encode, CHUNKS_KEPT), width
 
 
 def _fill_pages(tokenizer_file: str) -> Callable:
@@ -72,9 +76,10 @@ def _fill_pages(tokenizer_file: str) -> Callable:
         encode, width = _encoder(tokenizer_file)
         end = END_ID.to_bytes(width, "little")
         shard, number, parts, keys, held = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encode(text.as_py().decode("utf-8", "replace") if text.is_valid else "") + end
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            texts = [(text or b"").decode("utf-8", "replace") for text in part.column(1).to_pylist()]
+            for key, ids in zip(part.column(0), encode(texts), strict=True):
+                ids += end
                 if parts and held + len(ids) > PAGE_BYTES:
                     yield page(shard, number, width, parts, keys)
                     number, parts, keys, held = number + 1, [], [], 0

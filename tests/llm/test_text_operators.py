@@ -114,6 +114,23 @@ def test_encoding_equals_the_merge_rules_and_decodes_back(spark, tokenizers):
     for r in bpe.decode_ids(bpe.encode_texts(table(spark, texts), path), path).collect():
         text = texts[r.doc_id] or ""
         assert r.ids == reference.encode_ordinary(text) and bytes(r.decoded) == text.encode()
+    at_once = bpe.encode_texts(table(spark, texts), path, decoded=True).collect()
+    assert all(bytes(r.decoded) == (texts[r.doc_id] or "").encode() for r in at_once)
+
+
+def test_old_transducer_states_are_freed(tokenizers, monkeypatch):
+    import gc
+
+    monkeypatch.setattr(bpe, "MAX_STATES", 500)
+    gc.collect()
+    gc.disable()
+    try:
+        transducer = bpe.Transducer(bpe.read_ranks(bpe.default_rank_file()))
+        for word in words(5000, 12):
+            transducer.encode(word.encode())
+        assert sum(isinstance(o, bpe._State) for o in gc.get_objects()) < 600
+    finally:
+        gc.enable()
 
 
 def test_decoding_never_cuts_a_character():
@@ -167,10 +184,12 @@ def test_token_store_finds_every_key_and_refuses_others(spark, tokenizers, tmp_p
 
     path, file = str(tmp_path / "store"), token_store.default_tokenizer_file()
     texts = {100 - k: " ".join(words(k, k)) for k in range(60)} | ODD
+    texts |= {200: "a<|endoftext|> b", 201: " lead", 202: "trail ", 203: "two  spaces\n\nand lines", 204: "\x00nul \x00nul", 205: "x"}
     token_store.write_store(table(spark, texts), path, file)
     asked = spark.createDataFrame([(i,) for i in [*texts, -5, 10**12]], "doc_id bigint")
     got = {r.key: np.frombuffer(r.ids, "<u4").tolist() for r in token_store.fetch(asked, path).collect()}
     whole = Tokenizer.from_file(file)
+    whole.encode_special_tokens = True
     assert got == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items() if i is not None}
 
 
