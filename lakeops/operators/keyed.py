@@ -41,15 +41,18 @@ def precombine(rows: DataFrame, keys: list[str], order: list[str], carry: list[s
 
 
 def state_as_of(log: DataFrame, keys: list[str], commit_col: str, ts_col: str, tiebreak: str,
-                op_col: str, payload: list[str], upto: str | None = None) -> DataFrame:
+                op_col: str, payload: list[str], upto: str | None = None, after: str | None = None) -> DataFrame:
     """Live records after replaying commits up to ``upto`` (inclusive), one row per key.
 
-    The result has the keys, ``payload`` and ``_commit_time`` (the instant of the
+    With ``after``, only records last written later than that instant; since later rows
+    alone decide these, earlier ones are not read.  The result has the keys, ``payload`` and ``_commit_time`` (the instant of the
     record's last write).
     """
     rows = accepted(log, keys)
     if upto is not None:
         rows = rows.filter(F.col(commit_col) <= F.lit(upto))
+    if after is not None:
+        rows = rows.filter(F.col(commit_col) > F.lit(after))
     carry = [c for c in payload if c != ts_col] + [op_col]
     won = precombine(rows, keys, [commit_col, ts_col, tiebreak], carry)
     live = won.filter(F.col(op_col) != DELETE)
@@ -62,8 +65,10 @@ def nth_instant(log: DataFrame, commit_col: str, version: int) -> str | None:
     return found[0] if found else None
 
 
-def next_instant(last: str) -> str:
-    """The instant one second after ``last``."""
+def next_instant(last: str | None) -> str:
+    """The instant one second after ``last``, or a first one if nothing was committed yet."""
+    if last is None:
+        return "19700101000000"
     return (datetime.strptime(last, COMMIT_FORMAT) + timedelta(seconds=1)).strftime(COMMIT_FORMAT)
 
 
@@ -104,3 +109,43 @@ def commit_history(log: DataFrame, keys: list[str], commit_col: str, op_col: str
     versions = (per.select(commit_col).distinct()
                 .withColumn("version", (F.dense_rank().over(Window.orderBy(commit_col)) - 1).cast("bigint")))
     return per.join(versions, commit_col).select("version", commit_col, op_col, "rows_written", "rejected")
+
+
+def winners_per_commit(log: DataFrame, keys: list[str], commit_col: str, ts_col: str, tiebreak: str, carry: list[str]) -> DataFrame:
+    """The row that counts of each record and commit."""
+    return precombine(accepted(log, keys), [*keys, commit_col], [ts_col, tiebreak], carry)
+
+
+def record_history(winners: DataFrame, keys: list[str], commit_col: str, op_col: str) -> DataFrame:
+    """Every image a record had, with the commits ``valid_from`` and ``valid_to`` (exclusive, NULL if still live).
+
+    The state as of any commit is then a range filter.  A window holds one record's
+    winning rows, at most one per commit.
+    """
+    following = Window.partitionBy(*keys).orderBy(commit_col)
+    rows = winners.withColumn("valid_to", F.lead(commit_col).over(following))
+    return rows.filter(F.col(op_col) != DELETE).withColumnRenamed(commit_col, "valid_from").drop(op_col)
+
+
+def valid_at(history: DataFrame, instant: str) -> DataFrame:
+    """The records as of a commit, from their history."""
+    return history.filter((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant)))
+
+
+def group_changes(winners: DataFrame, keys: list[str], group: str, commit_col: str, op_col: str, value_col: str) -> DataFrame:
+    """What each commit adds to and takes from a group's live records: ``records``, ``valued`` (with a value) and ``value``.
+
+    A rewritten record takes back its former value.  Deletes of absent records change nothing and
+    give no row.  Values are summed as decimals, so that what is taken back leaves no rest.
+    """
+    earlier = Window.partitionBy(*keys).orderBy(commit_col)
+    live, value = F.col(op_col) != DELETE, F.col(value_col).try_cast("decimal(38,10)")
+    rows = winners.select(*keys, commit_col, live.alias("_live"), F.when(live, value).alias("_value"))
+    rows = rows.withColumn("_old", F.lag(F.struct("_live", "_value")).over(earlier))
+    was_live = F.coalesce(F.col("_old._live"), F.lit(False))
+    rows = rows.filter(F.col("_live") | was_live)
+    none = F.lit(0).cast("decimal(38,10)")
+    return rows.groupBy(commit_col, group).agg(
+        F.sum(F.col("_live").cast("bigint") - was_live.cast("bigint")).alias("records"),
+        F.sum(F.col("_value").isNotNull().cast("bigint") - F.col("_old._value").isNotNull().cast("bigint")).alias("valued"),
+        F.sum(F.coalesce("_value", none) - F.coalesce("_old._value", none)).alias("value"))

@@ -94,7 +94,7 @@ def batch_column_report(records: DataFrame) -> DataFrame:
 
 
 def extra_field_types(records: DataFrame, known: list[str], arrival: list[str]) -> list[tuple[str, str]]:
-    """Fields beyond ``known`` (ignoring case), in order of first arrival, with an inferred type.
+    """Fields beyond ``known``, in order of first arrival, with an inferred type.  Letter case makes no difference.
 
     All integers give bigint, any fraction gives double, no numbers give string.  The
     names are aggregated on the executors; only the small result reaches the driver.
@@ -105,16 +105,16 @@ def extra_field_types(records: DataFrame, known: list[str], arrival: list[str])
                        F.explode(F.map_entries(F.col("_members"))).alias("m"))
     kinds = (members.filter(~F.array_contains(known_lower, F.lower(F.col("m.key"))))
              .select("_arrival", F.col("m.key").alias("name"), J.kind(F.col("m.value")).alias("kind"))
-             .groupBy("name").agg(
+             .groupBy(F.lower("name").alias("lname")).agg(
                  F.max(F.when(F.col("kind") == J.INTEGER_KIND, 1).otherwise(0)).alias("ints"),
                  F.max(F.when(F.col("kind").isin(*J.FRACTION_KINDS) | F.col("kind").startswith("DECIMAL"), 1)
                        .otherwise(0)).alias("fractions"),
-                 F.min("_arrival").alias("first"))
+                 F.min(F.struct("_arrival", "name")).alias("first"))
              .collect())
     out = []
-    for row in sorted(kinds, key=lambda r: (tuple(r["first"]), r["name"])):
+    for row in sorted(kinds, key=lambda r: (tuple(r["first"]["_arrival"]), r["first"]["name"])):
         t = "double" if row["fractions"] else "bigint" if row["ints"] else "string"
-        out.append((row["name"], t))
+        out.append((row["first"]["name"], t))
     return out
 
 

@@ -26,6 +26,11 @@ class SchemaMismatch(ValueError):
     """A batch whose columns or types do not fit the table."""
 
 
+def quoted(name: str) -> str:
+    """A column name as expressions need it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _fits(given: T.DataType, declared: T.DataType) -> bool:
     return given == declared or isinstance(given, T.NullType) or given in WIDENS_TO.get(declared, ())
 
@@ -41,7 +46,7 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
                    for k, f in declared.items() if k in given and not _fits(given[k].dataType, f.dataType))
     if wrong:
         raise SchemaMismatch(f"column types differ from the table: {', '.join(wrong)}")
-    return batch.select(*[(F.col(given[k].name) if k in given else F.lit(None)).cast(f.dataType).alias(f.name)
+    return batch.select(*[(F.col(quoted(given[k].name)) if k in given else F.lit(None)).cast(f.dataType).alias(f.name)
                           for k, f in declared.items()])
 
 

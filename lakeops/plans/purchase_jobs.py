@@ -135,3 +135,33 @@ def purchases_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("_part").alias("hour_partitions"),
         F.count(F.when(F.col("_late"), 1)).alias("rows_in_written_hours"),
         F.countDistinct(F.when(F.col("_late"), F.col("_part"))).alias("written_hours_touched"))
+
+
+def sold_units(purchases: DataFrame) -> DataFrame:
+    """Per item, the number of purchases and the latest one; purchases without an item do not count."""
+    return purchases.filter(F.col("itemId").isNotNull()).groupBy("itemId").agg(
+        F.count(F.lit(1)).alias("units"), F.max(F.struct(TIME_COL, "purchase_id", "itemName")).alias("latest"))
+
+
+def add_sold_units(stock: DataFrame, sold: DataFrame) -> DataFrame:
+    """``stock`` with the units of all batches in ``sold`` added; items it lacks appear under the name of their latest purchase."""
+    total = sold.groupBy("itemId").agg(F.sum("units").alias("_units"), F.max("latest").alias("_latest")).withColumnRenamed("itemId", "_id")
+    joined = stock.withColumn("_held", F.lit(True)).join(total, F.col("ItemId") == F.col("_id"), "full")
+    units = F.when(F.col("_units").isNull(), F.col("NumberSold")).otherwise(F.coalesce("NumberSold", F.lit(0)) + F.col("_units"))
+    return joined.select(F.coalesce("ItemId", "_id").alias("ItemId"),
+                         F.when(F.col("_held"), F.col("ItemName")).otherwise(F.col("_latest.itemName")).alias("ItemName"),
+                         units.cast("bigint").alias("NumberSold"))
+
+
+def purchases_into_inventory(spark: SparkSession, data_dir: str, batches: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """The inventory with every purchase added to its item's units sold, stored after the last batch.
+
+    What each batch sold is kept under its number, so a batch that is merged again counts
+    once, and the order of the batches makes no difference.
+    """
+    root = new_work_dir(spark, "inventory-purchases")
+    for b in batches:
+        sold_units(_purchases(spark, data_dir, [b])).write.mode("overwrite").parquet(f"{root}/sold/batch_no={b}")
+    stock = read_input(spark, data_dir, "stock_items").select("ItemId", "ItemName", "NumberSold")
+    add_sold_units(stock, spark.read.parquet(f"{root}/sold")).write.parquet(f"{root}/inventory")
+    return spark.read.parquet(f"{root}/inventory")

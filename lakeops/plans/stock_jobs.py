@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 from lakeops.functions import json_fields as J
 from lakeops.operators import mutate as M
 from lakeops.operators import records as RC
-from lakeops.operators.relational import sort_with_position
+from lakeops.operators.relational import sort_with_position, union_by_name
 from lakeops.session import new_work_dir
 from lakeops.sources.schemas import declared
-from lakeops.sources.tables import read_input, sql_over_view
+from lakeops.sources.tables import partitioned_write, read_input, sql_over_view
 from lakeops.sources.versioned import VersionedTable
 
 INVENTORY_SCHEMA = declared("ItemId bigint, ItemName string, NumberSold int")
@@ -67,6 +67,14 @@ def _upsert(state: DataFrame, source: DataFrame) -> DataFrame:
                           update=["ItemName", "NumberSold"])
 
 
+def _typed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of all batches, parsed once and stored by batch."""
+    path = new_work_dir(spark, "inventory-typed")
+    typed = typed_batch(spark, data_dir, keep=["record_id", "batch_no"])
+    partitioned_write(typed, path, ["batch_no"])
+    return spark.read.schema(typed.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ single operations
 
 def create_inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +88,7 @@ def append_rows(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFr
     """Append one batch's typed records with no key check."""
     t = _table(spark, "inventory-append")
     t.commit(_stock(spark, data_dir), "create")
-    t.commit(t.current().unionByName(typed_batch(spark, data_dir, batch_no).select(*INVENTORY_COLS)), "append")
+    t.append(typed_batch(spark, data_dir, batch_no).select(*INVENTORY_COLS))
     return t.current()
 
 
@@ -142,10 +150,9 @@ def inventory_batches_merge_all(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge every change batch in arrival order, storing the table after each one."""
     t = _table(spark, "inventory-merge-all")
     t.commit(_stock(spark, data_dir), "create")
-    numbers = _batches(spark, data_dir).select("batch_no").distinct().collect()
-    batches = sorted(r[0] for r in numbers if r[0] is not None)
-    typed = typed_batch(spark, data_dir, keep=["record_id", "batch_no"])
-    for b in batches:
+    typed = _typed_once(spark, data_dir)
+    numbers = typed.select("batch_no").distinct().collect()
+    for b in sorted(r[0] for r in numbers if r[0] is not None):
         t.commit(_upsert(t.current(), typed.filter(F.col("batch_no") == b)), "merge")
     return t.current()
 
@@ -156,7 +163,7 @@ def _dml_sequence(spark, data_dir, name) -> VersionedTable:
     """Versions 0 create, 1 append batch 1, 2 update Pen, 3 merge batch 2, 4 delete Pen."""
     t = _table(spark, name)
     t.commit(_stock(spark, data_dir), "create")
-    t.commit(t.current().unionByName(typed_batch(spark, data_dir, 1).select(*INVENTORY_COLS)), "append")
+    t.append(typed_batch(spark, data_dir, 1).select(*INVENTORY_COLS))
     t.commit(_pen_update(t.current()), "update")
     t.commit(_upsert(t.current(), typed_batch(spark, data_dir, 2, keep=["record_id"])), "merge")
     t.commit(_pen_delete(t.current()), "delete")
@@ -178,6 +185,23 @@ def inventory_version_as_of(spark: SparkSession, data_dir: str, version: int = 2
     return _dml_sequence(spark, data_dir, "inventory-as-of").as_of(version)
 
 
+def inventory_table_reopened(spark: SparkSession, data_dir: str, batches: tuple[int, ...] = (3, 4, 5, 6, 7, 8)) -> DataFrame:
+    """Size and units sold of every version, after later runs merged further batches into the stored table.
+
+    Each run opens the table by its location alone.
+    """
+    path, typed = _dml_sequence(spark, data_dir, "inventory-reopened").path, _typed_once(spark, data_dir)
+    for b in batches:
+        t = VersionedTable(spark, path, INVENTORY_SCHEMA)
+        t.commit(_upsert(t.current(), typed.filter(F.col("batch_no") == b)), "merge")
+    last = VersionedTable(spark, path, INVENTORY_SCHEMA)
+    read = [last.as_of(v).agg(F.count(F.lit(1)).alias("row_count"), F.sum("NumberSold").alias("units_sold"),
+                              F.count_if(F.col("ItemId").isNull()).alias("null_ids")).withColumn("version", F.lit(v).cast("bigint"))
+            for v in range(last.version + 1)]
+    return last.history().select("version", "operation").join(union_by_name(*read), "version").select(
+        "version", "operation", "row_count", "units_sold", "null_ids")
+
+
 def version_diff(before: DataFrame, after: DataFrame, cols: list[str]) -> DataFrame:
     """Whole-row values whose number of occurrences differs between two states (NULLs equal)."""
     tagged = (before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a"))
@@ -203,7 +227,7 @@ def enforce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     t.commit(_stock(spark, data_dir), "create")
     accepted = batches.join(report.filter("accepted").select("batch_no"), "batch_no", "left_semi")
     p = RC.parsed(accepted).filter(F.col("_obj").isNotNull())
-    t.commit(t.current().unionByName(p.select(*RC.fields_ignoring_case(F.col("_members")))), "append")
+    t.append(p.select(*RC.fields_ignoring_case(F.col("_members"))))
     return report.select("batch_no", "records", "type_errors", "accepted")
 
 
@@ -215,7 +239,7 @@ def enforce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     t.commit(_stock(spark, data_dir), "create")
     accepted = batches.join(report.filter("accepted").select("batch_no"), "batch_no", "left_semi")
     p = RC.parsed(accepted).filter(F.col("_obj").isNotNull())
-    t.commit(t.current().unionByName(p.select(*RC.fields_ignoring_case(F.col("_members")))), "append")
+    t.append(p.select(*RC.fields_ignoring_case(F.col("_members"))))
     return report.select("batch_no", "records", "unknown_field_records", "malformed", "accepted")
 
 
@@ -236,11 +260,11 @@ def append_merge_schema(spark: SparkSession, data_dir: str,
     name = J.field_ignoring_case(members, "ItemName")
     fits = ~RC.type_error(members) & (name.isNull() | J.as_string(name).isNotNull())
     rows = p.filter(fits).select(*RC.fields_ignoring_case(members),
-                                 *[J.TYPED_ACCESS[t](J.field(F.col("_obj"), n)).alias(n) for n, t in extra])
+                                 *[J.TYPED_ACCESS[t](J.field_ignoring_case(members, n)).alias(n) for n, t in extra])
     t = _table(spark, "inventory-merge-schema")
     t.commit(_stock(spark, data_dir), "create")
     t.evolve(StructType([*INVENTORY_SCHEMA.fields, *rows.schema.fields[len(INVENTORY_COLS):]]))
-    t.commit(t.current().unionByName(rows, allowMissingColumns=True), "append")
+    t.append(rows)
     return t.current()
 
 
@@ -254,7 +278,7 @@ def validated_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(f"{root}/judged")
     t = VersionedTable(spark, f"{root}/inventory", INVENTORY_SCHEMA)
     t.commit(_stock(spark, data_dir), "create")
-    t.commit(t.current().unionByName(stored.filter(F.col("reason").isNull()).select(*INVENTORY_COLS)), "append")
+    t.append(stored.filter(F.col("reason").isNull()).select(*INVENTORY_COLS))
     stored.filter(F.col("reason").isNotNull()).select("record_id", "batch_no", "reason", "record") \
         .write.mode("overwrite").parquet(f"{root}/quarantine")
     status = F.when(F.col("reason").isNull(), "appended").otherwise("quarantined")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeops.operators import keyed as K
+from lakeops.operators.relational import latest_per_group
 from lakeops.session import new_work_dir
 from lakeops.sources.schemas import declared
 from lakeops.sources.tables import matching_partitions, partitioned_write, read_input
@@ -79,9 +80,9 @@ def _log(spark, data_dir) -> DataFrame:
     return read_input(spark, data_dir, "trip_commits")
 
 
-def _state(spark: SparkSession, data_dir: str, upto: str | None = None) -> DataFrame:
-    """Live records after all commits, or those up to an instant, straight from the write log."""
-    return K.state_as_of(_log(spark, data_dir), KEYS, "commit_time", "ts", "write_id", "operation", PAYLOAD, upto=upto)
+def _state(spark: SparkSession, data_dir: str, upto: str | None = None, after: str | None = None) -> DataFrame:
+    """Live records after all commits, or those up to an instant, straight from the write log; with ``after``, only later written ones."""
+    return K.state_as_of(_log(spark, data_dir), KEYS, "commit_time", "ts", "write_id", "operation", PAYLOAD, upto=upto, after=after)
 
 
 def _loaded(spark, data_dir, name) -> TripTable:
@@ -134,8 +135,7 @@ def trips_commit_listing(spark: SparkSession, data_dir: str, n: int = 50) -> Dat
 def trips_incremental_pull(spark: SparkSession, data_dir: str, begin: str = "20250315000000",
                            threshold: float = FARE_THRESHOLD) -> DataFrame:
     """Latest image of trips written after ``begin`` with fare above ``threshold``."""
-    snap = _state(spark, data_dir)
-    return K.incremental_pull(snap, begin).filter(F.col("fare") > threshold).select(
+    return _state(spark, data_dir, after=begin).filter(F.col("fare") > threshold).select(
         "uuid", "partitionpath", "_commit_time", "fare", "begin_lon", "begin_lat", "ts")
 
 
@@ -146,8 +146,7 @@ def trips_point_in_time(spark: SparkSession, data_dir: str, begin: str = "000",
     The fare filter applies to each record's image as of ``end``, after the newest row
     per record is chosen, so a later or an earlier image never leaks in.
     """
-    state = _state(spark, data_dir, upto=end)
-    return K.incremental_pull(state, begin).filter(F.col("fare") > threshold).select(
+    return _state(spark, data_dir, upto=end, after=begin).filter(F.col("fare") > threshold).select(
         "uuid", "partitionpath", "_commit_time", "driver", "fare", "begin_lon", "begin_lat", "ts")
 
 
@@ -214,6 +213,33 @@ def stamp_commit_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
                        "rider", "driver", "fare")
 
 
+def trips_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image of every trip record with the commits between which it was valid; stored and read back."""
+    won = K.winners_per_commit(_log(spark, data_dir), KEYS, "commit_time", "ts", "write_id", [c for c in PAYLOAD if c != "ts"] + ["operation"])
+    path = new_work_dir(spark, "trips-record-history")
+    history = K.record_history(won, KEYS, "commit_time", "operation").select(*KEYS, "valid_from", "valid_to", *PAYLOAD)
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def trips_path_fares_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live trips and their fares per path after each commit that touched it, from the commits' changes alone.
+
+    The latest row of each path is also stored as the table of current totals.
+    """
+    root = new_work_dir(spark, "trips-path-fares")
+    won = K.winners_per_commit(_log(spark, data_dir), KEYS, "commit_time", "ts", "write_id", ["fare", "operation"])
+    changes = K.group_changes(won, KEYS, "partitionpath", "commit_time", "operation", "fare")
+    so_far = Window.partitionBy("partitionpath").orderBy("commit_time")
+    totals = changes.select(
+        "commit_time", "partitionpath", F.sum("records").over(so_far).alias("live_trips"),
+        F.when(F.sum("valued").over(so_far) > 0, F.sum("value").over(so_far).cast("double")).alias("fare_total"))
+    totals.write.parquet(f"{root}/by-commit")
+    stored = spark.read.schema(totals.schema).parquet(f"{root}/by-commit")
+    latest_per_group(stored, ["partitionpath"], ["commit_time"], ["live_trips", "fare_total"]).write.parquet(f"{root}/current")
+    return stored
+
+
 def trips_compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition path: rows in the commit log, live records, deleted records and
     superseded rows, to decide which paths are worth compacting."""

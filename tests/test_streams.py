@@ -15,7 +15,7 @@ TICKS = declared("event_id bigint, time timestamp_ntz, date bigint, hour int, va
 
 def _ticks(spark, ids, batch):
     # Tick rows made up for the test; two share values but not ids, and one has a NULL value.
-    rows = [(i, datetime(2018, 11, 13, 1 + i % 3, 2, 3, 123456), 20181112, 1 + i % 3, None if i % 5 == 0 else 7, batch)
+    rows = [(i, datetime(2031, 5, 4, 17 + i % 3, 40, 0, 250), 20310503, 17 + i % 3, None if i % 5 == 0 else 7, batch)
             for i in ids]
     return spark.createDataFrame(rows, TICKS)
 
@@ -41,16 +41,39 @@ def test_partitioned_stream_sink_keeps_given_date_and_hour(spark):
                               ["date", "hour"], trigger="1 second")
     got = spark.read.schema(TICKS).parquet(f"{root}/table").select(*TICKS.fieldNames())
     assert sorted((r.event_id, r.date, r.hour) for r in got.collect()) == [
-        (i, 20181112, 1 + i % 3) for i in range(4)]
+        (i, 20310503, 17 + i % 3) for i in range(4)]
 
 
 def test_topic_records_decode_and_filter(spark):
     # Records shaped like a topic's, made up for the test.
-    rows = [(b"K", b'{"item": "MILK"}', "readings", 0, 5, datetime(2025, 3, 1)),
+    rows = [(b"K", b'{"item": "OATS"}', "readings", 0, 5, datetime(2025, 3, 1)),
             (None, None, "readings", 1, 6, datetime(2025, 3, 1)),
             (b"K", b"x", "other", 0, 7, datetime(2025, 3, 1))]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
                                      "timestamp timestamp_ntz")
     got = sorted(tuple(r) for r in S.topic_records(df, "readings").collect())
-    assert got == [(0, 5, "K", '{"item": "MILK"}', datetime(2025, 3, 1)), (1, 6, None, None, datetime(2025, 3, 1))]
-    assert L.raw_readings(df.withColumn("msg_id", df["offset"]), ["MILK"]).count() == 1
+    assert got == [(0, 5, "K", '{"item": "OATS"}', datetime(2025, 3, 1)), (1, 6, None, None, datetime(2025, 3, 1))]
+    assert L.raw_readings(df.withColumn("msg_id", df["offset"]), ["OATS"]).count() == 1
+
+
+def test_topic_source_subscribes_from_the_earliest_offset():
+    class Reader:
+        """Stands in for a session's stream reader, since no broker is at hand."""
+
+        def __init__(self):
+            self.options = {}
+
+        def format(self, name):
+            self.options["format"] = name
+            return self
+
+        def option(self, key, value):
+            self.options[key] = value
+            return self
+
+        def load(self):
+            return self.options
+
+    session = type("Session", (), {"readStream": Reader()})()
+    assert S.kafka_source(session, "one:9092,two:9092", "readings") == {
+        "format": "kafka", "kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "readings", "startingOffsets": "earliest"}
