@@ -18,9 +18,12 @@ from lakeops.functions.readings import hour_of_day, reading_time
 from lakeops.operators import relational as R
 from lakeops.plans import layers as L
 from lakeops.plans.layered_run import LayeredRun, LayerPaths
+from lakeops.plans.quarantine import RECOVERED_SCHEMA, replay
 from lakeops.session import new_work_dir
+from lakeops.sources.small_files import merge_small_files, stored_files
 from lakeops.sources.tables import (external_table, partitioned_write, read_input, register_new_partitions, spread,
                                     table_scan)
+from lakeops.sources.versioned import VersionedTable
 
 SEED_ITEM = "SPRING_WATER"
 SEED_HOUR = 9
@@ -107,8 +110,8 @@ def union_raw_batches(spark: SparkSession, data_dir: str, cut: str = BATCH_CUTS[
     return R.union_by_name(later.select(*L.BRONZE_COLS), stored).select(*L.BRONZE_COLS)
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that give no usable reading, with the first failing check; stored and read back.
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that give no usable reading, with the first failing check.
 
     Checks in order: NULL value, malformed (not a JSON object), unknown item (not
     exactly a catalog code), bad time, bad quantity.  Tracked or not does not matter.
@@ -127,12 +130,47 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("_known").isNull(), "unknown_item")
                .when(F.col("_t").isNull(), "bad_time")
                .when(F.col("_q").isNull(), "bad_quantity"))
-    out = checked.select("msg_id", reason.alias("reason"), "raw_value", "broker_time").filter(F.col("reason").isNotNull())
+    return checked.select("msg_id", reason.alias("reason"), "raw_value", "broker_time").filter(F.col("reason").isNotNull())
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that give no usable reading, with the first failing check; stored and read back."""
     path = new_work_dir(spark, "quarantine") + "/messages"
-    out.write.mode("overwrite").parquet(path)
+    _quarantined(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def quarantined_messages_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings recovered from quarantined messages whose item, time or quantity is only written differently."""
+    root = new_work_dir(spark, "quarantine-replay")
+    messages = _quarantined(spark, data_dir)
+    table = VersionedTable(spark, f"{root}/messages", messages.schema)
+    table.commit(messages, "quarantine")
+    replay(table, read_input(spark, data_dir, "item_catalog"), f"{root}/recovered")
+    return table_scan(spark, f"{root}/recovered", RECOVERED_SCHEMA)
+
+
+def raw_small_files_compaction(spark: SparkSession, data_dir: str, max_rows: int = 5_000_000) -> DataFrame:
+    """Merge the small files of a raw table that was written day by day; per partition, its rows and its files before and after."""
+    root = new_work_dir(spark, "raw-small-files")
+    path, cols = f"{root}/raw", L.LAYER_PARTITIONS
+    arrived = L.raw_readings(_messages(spark, data_dir), _allowed(spark, data_dir, None), keep=["broker_time"]).withColumn(
+        "_day", F.substring(F.col("broker_time").cast("string"), 1, 10)).drop("broker_time")
+    partitioned_write(arrived, f"{root}/arrived", ["_day"])
+    arrived = spark.read.schema(arrived.schema).parquet(f"{root}/arrived")
+    for day in sorted(r[0] for r in arrived.select("_day").distinct().collect()):
+        partitioned_write(arrived.filter(F.col("_day") == day).drop("_day"), path, cols)
+    before = stored_files(spark, path, L.BRONZE_SCHEMA, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("files_before"))
+    before.write.parquet(f"{root}/files-before")
+    merge_small_files(spark, path, L.BRONZE_SCHEMA, cols, max_rows)
+    before = spark.read.schema(before.schema).parquet(f"{root}/files-before")
+    after = stored_files(spark, path, L.BRONZE_SCHEMA, cols, R.exact_sum("quantity").alias("quantity")).groupBy(*cols).agg(
+        F.sum("n_rows").alias("row_count"), F.sum("quantity").try_cast("bigint").alias("total_quantity"), F.count(F.lit(1)).alias("files_after"))
+    was = before.select(*[F.col(c).alias("_" + c) for c in cols], "files_before")
+    same = F.col("date").eqNullSafe(F.col("_date")) & F.col("hour").eqNullSafe(F.col("_hour"))
+    return after.join(was, same).select(*cols, "row_count", "total_quantity", "files_before", "files_after")
+
+
 def raw_preview_first_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` raw rows by item, time and quantity (NULL last), with position."""
     order = [F.col("item").asc(), F.col("inventory_time").asc_nulls_last(), F.col("quantity").asc_nulls_last(),

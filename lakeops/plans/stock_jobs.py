@@ -146,15 +146,64 @@ def merge_insert_missing(spark: SparkSession, data_dir: str, batch_no: int = 5)
     return t.current()
 
 
-def inventory_batches_merge_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every change batch in arrival order, storing the table after each one."""
-    t = _table(spark, "inventory-merge-all")
+def _merged_batches(spark: SparkSession, data_dir: str, name: str) -> tuple[VersionedTable, DataFrame]:
+    """The inventory table after a merge of every change batch in arrival order, and the typed records of the batches."""
+    t = _table(spark, name)
     t.commit(_stock(spark, data_dir), "create")
     typed = _typed_once(spark, data_dir)
     numbers = typed.select("batch_no").distinct().collect()
     for b in sorted(r[0] for r in numbers if r[0] is not None):
         t.commit(_upsert(t.current(), typed.filter(F.col("batch_no") == b)), "merge")
-    return t.current()
+    return t, typed
+
+
+def inventory_batches_merge_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every change batch in arrival order, storing the table after each one."""
+    return _merged_batches(spark, data_dir, "inventory-merge-all")[0].current()
+
+
+def withdraw_batch(table: VersionedTable, typed: DataFrame, batch_no: int, created: int = 0) -> DataFrame:
+    """Take one merged batch back out of ``table``; returns the rows that this changes.
+
+    ``typed`` holds the records of all merged batches and ``created`` is the version before the
+    first merge.  Only items of the withdrawn batch are decided again: by the last other
+    batch that holds them, else by the created table.  Where a later batch has overwritten the withdrawn
+    one, nothing changes.  Withdrawing a batch again finds no change and stores no version.
+    """
+    keyed = F.col("ItemId").isNotNull()
+    withdrawn, others = F.col("batch_no") == batch_no, F.col("batch_no") != batch_no
+    items = typed.filter(withdrawn & keyed).select("ItemId").distinct()
+    merged = M.latest_per_key(typed.filter(others & keyed).join(items, "ItemId", "left_semi"), KEY,
+                              [F.col("batch_no").desc(), F.col("record_id").desc()]).select(*INVENTORY_COLS)
+    untouched = table.as_of(created).join(items, "ItemId", "left_semi").join(merged, "ItemId", "left_anti")
+    right = merged.unionByName(untouched).select("ItemId", F.struct("ItemName", "NumberSold").alias("restored"))
+    now, then = F.struct("ItemName", "NumberSold"), F.col("restored")
+    changed = (table.current().join(items, "ItemId", "left_semi").join(right, "ItemId", "left")
+               .filter(then.isNull() | ~now.eqNullSafe(then))
+               .select("ItemId", F.when(then.isNull(), "remove").otherwise("revert").alias("action"),
+                       F.col("ItemName").alias("withdrawn_name"), F.col("NumberSold").alias("withdrawn_sold"),
+                       F.col("restored.ItemName").alias("restored_name"), F.col("restored.NumberSold").alias("restored_sold")))
+    # Records without an id are rows of their own; equal ones are told apart only by their number.
+    loose = table.as_of(created).filter(~keyed).unionByName(typed.filter(others & ~keyed).select(*INVENTORY_COLS))
+    surplus = table.current().filter(~keyed).exceptAll(loose).select(
+        "ItemId", F.lit("remove").alias("action"), F.col("ItemName").alias("withdrawn_name"),
+        F.col("NumberSold").alias("withdrawn_sold"), F.lit(None).cast("string").alias("restored_name"),
+        F.lit(None).cast("int").alias("restored_sold"))
+    path = new_work_dir(table.spark, "inventory-withdrawal")
+    changes = changed.unionByName(surplus)
+    changes.write.parquet(path)
+    changes = table.spark.read.schema(changes.schema).parquet(path)
+    if not changes.isEmpty():
+        reverted = changes.filter("action = 'revert'").select(
+            "ItemId", F.col("restored_name").alias("ItemName"), F.col("restored_sold").alias("NumberSold"))
+        kept = table.current().filter(keyed).join(changes.filter(keyed).select("ItemId"), "ItemId", "left_anti")
+        table.commit(kept.unionByName(reverted).unionByName(loose), "withdraw")
+    return changes
+
+
+def inventory_batch_withdrawal(spark: SparkSession, data_dir: str, batch_no: int = 5) -> DataFrame:
+    """Withdraw one bad change batch after later ones were merged on top of it: the rows that this reverts or removes."""
+    return withdraw_batch(*_merged_batches(spark, data_dir, "inventory-withdraw"), batch_no)
 
 
 # ------------------------------------------------------------------ versions

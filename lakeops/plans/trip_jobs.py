@@ -8,6 +8,8 @@ per commit instant) plus a snapshot partitioned by the three levels of the path.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,7 +18,8 @@ from lakeops.operators import keyed as K
 from lakeops.operators.relational import latest_per_group
 from lakeops.session import new_work_dir
 from lakeops.sources.schemas import declared
-from lakeops.sources.tables import matching_partitions, partitioned_write, read_input
+from lakeops.sources.tables import (empty_partitions, matching_partitions, overwrite_partitions, partitioned_write,
+                                    read_input)
 
 KEYS = ["uuid", "partitionpath"]
 PAYLOAD = ["ts", "rider", "driver", "fare", "begin_lon", "begin_lat", "end_lon", "end_lat"]
@@ -69,6 +72,38 @@ class TripTable:
     def snapshot(self) -> DataFrame:
         return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path).select(*TABLE_COLS)
 
+    def locations(self) -> DataFrame:
+        """Key, last commit, stored file and position in that file, from 0, of every record of the snapshot."""
+        stored = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path)
+        return stored.select(*KEYS, "_commit_time", F.col("_metadata.file_name").alias("file_name"),
+                             F.col("_metadata.row_index").alias("row_index"))
+
+    def images_of_deleted(self) -> DataFrame:
+        """Log rows, other than deletes, of records that their last write deleted."""
+        last = K.precombine(self.log(), KEYS, ["commit_time", "ts", "write_id"], ["operation"])
+        gone = last.filter(F.col("operation") == K.DELETE).select(*KEYS)
+        return self.log().filter(F.col("operation") != K.DELETE).join(gone, KEYS, "left_semi")
+
+    def purge_deleted(self) -> None:
+        """Remove every image of deleted records from the log, and with it from every version of the table.
+
+        The delete rows stay: they hold only keys and times, tell later readers that the record is gone, and
+        let a purge that stopped midway find the rest.  Only commits that hold such images are rewritten.
+        """
+        purged = self.images_of_deleted().select("write_id", "commit_time")
+        listed = f"{self.root}/purged-{uuid4().hex[:12]}"
+        purged.write.parquet(f"{listed}/ids")
+        purged = self.spark.read.schema(purged.schema).parquet(f"{listed}/ids")
+        if purged.isEmpty():
+            return
+        touched = purged.select("commit_time").distinct()
+        rest = self.log().join(touched, "commit_time", "left_semi").join(purged, ["commit_time", "write_id"], "left_anti")
+        rest.select(*LOG_SCHEMA.fieldNames()).write.parquet(f"{listed}/rest")
+        rest = self.spark.read.schema(LOG_SCHEMA).parquet(f"{listed}/rest")
+        overwrite_partitions(rest, self.log_path, ["commit_time"])
+        emptied = touched.join(rest.select("commit_time").distinct(), "commit_time", "left_anti")
+        empty_partitions(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path), emptied, ["commit_time"])
+
     def glob(self, pattern: str) -> DataFrame:
         """Snapshot records under partition folders matching a ``level/level/level`` glob."""
         stored = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path)
@@ -240,6 +275,40 @@ def trips_path_fares_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def trips_record_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored file that holds each live trip and the trip's position in it, to trace a wrong record to its file."""
+    t = _loaded(spark, data_dir, "trips-locations")
+    t.compact()
+    return t.locations().select(F.col("uuid").alias("_record_key"), F.col("partitionpath").alias("_partition_path"),
+                                "_commit_time", F.col("file_name").alias("_file_name"), F.col("row_index").alias("_row_index"))
+
+
+def _live_after(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Live trips and their fares right after each of ``commits``."""
+    won = K.winners_per_commit(log, KEYS, "commit_time", "ts", "write_id", ["fare", "operation"])
+    changes = K.group_changes(won, KEYS, "partitionpath", "commit_time", "operation", "fare").groupBy("commit_time").agg(
+        *[F.sum(c).alias(c) for c in ("records", "valued", "value")])
+    so_far = Window.orderBy("commit_time")  # one row per commit
+    return commits.join(changes, "commit_time", "left").select(
+        "commit_time", F.coalesce(F.sum("records").over(so_far), F.lit(0)).alias("live_trips"),
+        F.when(F.sum("valued").over(so_far) > 0, F.sum("value").over(so_far).cast("double")).alias("fare_total"))
+
+
+def trips_deleted_data_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge deleted trips from the write log and so from every earlier version; per commit, what went and what is left."""
+    t = _loaded(spark, data_dir, "trips-purge")
+    commits = _log(spark, data_dir).select("commit_time").distinct()
+    images = t.images_of_deleted().groupBy("commit_time").agg(F.count(F.lit(1)).alias("log_rows_purged"))
+    before = _live_after(commits, t.log()).join(images, "commit_time", "left").select(
+        "commit_time", F.col("live_trips").alias("records_before"), F.coalesce("log_rows_purged", F.lit(0)).alias("log_rows_purged"))
+    before.write.parquet(f"{t.root}/before-purge")
+    t.purge_deleted()
+    before = spark.read.schema(before.schema).parquet(f"{t.root}/before-purge")
+    return before.join(_live_after(commits, t.log()), "commit_time").select(
+        "commit_time", "records_before", (F.col("records_before") - F.col("live_trips")).alias("records_purged"),
+        "fare_total", "log_rows_purged")
+
+
 def trips_compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition path: rows in the commit log, live records, deleted records and
     superseded rows, to decide which paths are worth compacting."""
