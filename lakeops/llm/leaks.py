@@ -1,6 +1,7 @@
 """Benchmark items that documents quote, also reworded or edited.
 
-Short word runs of the items that chance would hardly produce serve as seeds.  A document
+Four words of an item, in a row or with a word between the second and the third, serve as a seed if
+chance would hardly produce them.  The second form survives where every third word was changed.  A document
 holding a seed is cut to the passage around it, seeds and items meet in an equi-join,
 and Smith-Waterman alignment of the passage with the item decides.  Words are compared
 without regard to capitals and ASCII punctuation.
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.llm.frames import ship_package, stored
-from lakeops.llm.words import PLAIN, find_words, slices, windows
+from lakeops.llm.words import PLAIN, find_words, mix, slices
 
-SEED_WORDS = 4
+SEED_SHAPES = ((0, 1, 2, 3), (0, 1, 3, 4))  # places of a seed's words
+SEED_SPAN = 5
 MAX_CHANCE = 1e-9  # of a seed at a given place, from the items' own word frequencies
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -39,6 +41,17 @@ def alignment(passage: np.ndarray, item: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
+def word_seeds(hashes: np.ndarray, first: np.ndarray, shape: int) -> tuple[np.ndarray, np.ndarray]:
+    """Seed and first word of every place within one row where a seed of that shape fits."""
+    places = SEED_SHAPES[shape]
+    fits = np.arange(len(hashes)) + places[-1] < np.repeat(first[1:], np.diff(first))
+    at = np.flatnonzero(fits)
+    seeds = np.full(len(at), shape, dtype=np.uint64)
+    for place in places:
+        seeds = mix(seeds + hashes[at + place])
+    return seeds, at
+
+
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -51,17 +64,19 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, words, chances in zip(*batch.columns, strict=True):
             hashes, logs = words.values.to_numpy().view(np.uint64), chances.values.to_numpy()
-            seeds, at = windows(hashes, np.array([0, len(hashes)]), SEED_WORDS)
-            total = np.concatenate([[0.0], np.cumsum(logs)])
-            chance = total[at + SEED_WORDS] - total[at]
-            limit = max(np.log(MAX_CHANCE), np.median(chance)) if len(at) else 0.0  # an item's rarer half always serves
-            rare = np.unique(seeds[chance <= limit + 1e-9])
+            found = []
+            for shape, places in enumerate(SEED_SHAPES):
+                seeds, at = word_seeds(hashes, np.array([0, len(hashes)]), shape)
+                chance = sum(logs[at + place] for place in places)
+                limit = max(np.log(MAX_CHANCE), np.median(chance)) if len(at) else 0.0  # an item's rarer half always serves
+                found.append(seeds[chance <= limit + 1e-9])
+            rare = np.unique(np.concatenate(found))
             yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(rare), item.type), pa.array(rare.view(np.int64))],
                                              names=["item", "seed"])
 
 
 def rare_seeds(items: DataFrame) -> DataFrame:
-    """(item, seed): the items' word runs that are unlikely by chance, given how often each word occurs in all items."""
+    """(item, seed): the items' seeds that are unlikely by chance, given how often each word occurs in all items."""
     single = items.select("item", F.posexplode("words").alias("i", "word"))
     counts = single.groupBy("word").agg(F.count("*").alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 1
@@ -71,6 +86,13 @@ def rare_seeds(items: DataFrame) -> DataFrame:
     return chances.mapInArrow(_seeds, f"item {item}, seed bigint")
 
 
+def _marked(seeds: np.ndarray, at: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds whose cell of the filter is set."""
+    cells = seeds >> np.uint64(64 - FILTER_BITS)
+    hit = np.flatnonzero((marks[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1)
+    return seeds[hit], at[hit]
+
+
 def _passages(marks, reach: int) -> Callable:
     """The words around possible seeds, once for neighbouring ones, with those seeds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,16 +100,16 @@ def _passages(marks, reach: int) -> Callable:
             for part in slices(batch, "text"):
                 words = find_words(part.column(1), PLAIN)
                 hashes = words.hashes()
-                seeds, at = windows(hashes, words.first, SEED_WORDS)
-                cells = seeds >> np.uint64(64 - FILTER_BITS)
-                hit = np.flatnonzero((marks.value[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1)
-                if not len(hit):
+                hits = [_marked(*word_seeds(hashes, words.first, shape), marks.value) for shape in range(len(SEED_SHAPES))]
+                seeds, at = (np.concatenate(both) for both in zip(*hits, strict=True))
+                if not len(at):
                     continue
-                seeds, at = seeds[hit], at[hit]
+                order = np.argsort(at, kind="stable")
+                seeds, at = seeds[order], at[order]
                 row = np.searchsorted(words.first, at, side="right") - 1
                 begin = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (at[1:] - at[:-1] > reach)))
                 end = np.append(begin[1:], len(at))
-                spans = [(max(at[b] - reach, words.first[row[b]]), min(at[e - 1] + SEED_WORDS + reach, words.first[row[b] + 1]))
+                spans = [(max(at[b] - reach, words.first[row[b]]), min(at[e - 1] + SEED_SPAN + reach, words.first[row[b] + 1]))
                          for b, e in zip(begin, end, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row[begin])), pa.array([int(lo - words.first[r]) for (lo, _), r in zip(spans, row[begin], strict=True)], pa.int64()),
@@ -109,8 +131,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
     ``score`` is 1 for a whole copy, and about the share of the item that is left in an edited or
     partial one; pairs below ``min_score`` are not returned.  ``at_word`` is where the
-    passage with the best score begins, counted in words.  Items with fewer words than
-    a seed, NULL texts and NULL ids match nothing.  Repeated rows give no further pairs.
+    passage with the best score begins, counted in words.  Items of fewer than four words, which
+    ordinary texts hold by chance, match nothing, nor do NULL texts and NULL ids.  Repeated rows give no further pairs.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -179,6 +179,30 @@ def test_edited_benchmark_items_are_found(spark):
     assert leaks.find_leaks(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_as_by_aligning_every_pair(spark):
+    # Items and edits are made up: words are changed, dropped or added at random, or every third or fourth one is changed.
+    rng = random.Random(21)
+    common = words(400, 99)
+    items = {k: rng.choices(common, k=rng.choice([12, 25, 60])) for k in range(40)}
+    texts = {}
+    for k, item in items.items():
+        for step in (3, 4):
+            texts[1000 * step + k] = [w if (i + 1) % step else "changed" for i, w in enumerate(item)]
+        for rate in (10, 20, 30):
+            edited = [rng.choice([[], ["new"], [w, "more"]]) if rng.randrange(100) < rate else [w] for w in item]
+            texts[1000 * rate + k] = [w for part in edited for w in part]
+    texts = {i: rng.choices(common, k=80) + t + rng.choices(common, k=80) for i, t in texts.items()}
+    number = {w: n for n, w in enumerate([*common, "changed", "new", "more"])}
+    coded = {i: np.array([number[w] for w in t]) for i, t in texts.items()}
+    wanted = {(i, k) for k, item in items.items() for i, t in coded.items()
+              if leaks.alignment(t, np.array([number[w] for w in item])) >= leaks.MIN_SCORE}
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(table(spark, {i: " ".join(t) for i, t in texts.items()}), bench).collect()}
+    assert found <= wanted
+    assert len(wanted) > 150 and len(found) >= 0.95 * len(wanted), (len(found), len(wanted))
+    assert {(1000 * step + k, k) for step in (3, 4) for k in items if len(items[k]) == 60} & wanted <= found
+
+
 def test_token_store_finds_every_key_and_refuses_others(spark, tokenizers, tmp_path):
     from tokenizers import Tokenizer
 
