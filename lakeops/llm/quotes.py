@@ -5,7 +5,8 @@ are what a message says itself, those of level 1 what it answers, those of level
 that answered, and so on.  A message's texts from level 1 on, hashed, therefore name the
 message it replies to, whose own levels from 0 on hash to the same value.  Mail programs and
 people cut old quotes, so every leading run of levels has a hash of its own and the longest
-run that agrees decides.  Links and order are joins and aggregates; no message text leaves the
+run that agrees decides.  Most people quote only some lines of a message, so where no whole level
+agrees, each quoted line is looked up among the lines of earlier messages.  Links and order are joins and aggregates; no message text leaves the
 first scan except in the result.
 """
 
@@ -39,6 +40,30 @@ def _said(levels: str, level: int | Column) -> Column:
     return F.array_join(F.transform(F.filter(levels, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
+def _lines(levels: str, level: int) -> Column:
+    """Hashes of the different lines of one level that say something."""
+    lines = F.transform(F.filter(levels, lambda x: x["level"] == level), lambda x: _plain(x["line"]))
+    return F.array_distinct(F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.xxhash64(x)))
+
+
+def _line_keys(parsed: DataFrame, lines: str, level: int) -> DataFrame:
+    """(id, key) of every line in column ``lines``, which holds those of ``level``, alone and with what is quoted right below that level."""
+    below = F.coalesce(F.get(F.filter("said", lambda x: x["level"] == level + 1), F.lit(0))["hash"], F.lit(0))
+    rows = parsed.select("id", below.alias("below"), F.explode(lines).alias("line"))
+    return rows.select("id", F.explode(F.array(F.xxhash64("line"), F.xxhash64("line", "below"))).alias("key"))
+
+
+def _line_links(parsed: DataFrame, linked: DataFrame) -> DataFrame:
+    """(id, parent) of messages not yet linked that quote single lines: the line that the fewest messages say decides.
+
+    Each line stands for the earliest message that says it, so common lines like greetings give no more pairs than others.
+    """
+    says = _line_keys(parsed, "own_lines", 0).groupBy("key").agg(F.min("id").alias("parent"), F.count(F.lit(1)).alias("n"))
+    asked = _line_keys(parsed.join(linked, "id", "left_anti"), "quoted_lines", 1)
+    return (asked.join(says, "key").filter("parent < id").groupBy("id")
+                 .agg(F.min(F.struct("n", "parent")).alias("best")).select("id", "best.parent"))
+
+
 def _runs(said: Column, first: int) -> Column:
     """(rank, key) of every leading run of the levels from ``first`` on; longer runs rank higher.
 
@@ -60,7 +85,8 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     Ids are whole numbers that rise with time.  A message replies to the one with the quoted
     wording that shares most of the quotes below it, level by level; among equals, one without
-    further quotes goes first, then the earliest.  Only earlier messages count.  Rows that
+    further quotes goes first, then the earliest.  If no message says just what is quoted, the quoted line that
+the fewest messages hold leads to the earliest of them.  Only earlier messages count.  Rows that
     repeat an id are one message (the smallest text), rows without id are left out, and a NULL
     text says nothing.  Further columns are not returned.
     """
@@ -70,7 +96,8 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     parsed = rows.select("id", F.explode(F.array(_levels(F.col("text")))).alias("levels"))
     present = F.array_sort(F.array_distinct(F.transform("levels", lambda x: x["level"])))
     hashes = F.transform(present, lambda k: F.struct(k.alias("level"), F.xxhash64(_plain(_said("levels", k))).alias("hash")))
-    parsed = parsed.select("id", _said("levels", 0).alias("text"), F.explode(F.array(
+    parsed = parsed.select("id", _said("levels", 0).alias("text"), _lines("levels", 0).alias("own_lines"),
+                           _lines("levels", 1).alias("quoted_lines"), F.explode(F.array(
         F.filter(hashes, lambda x: x["hash"] != F.xxhash64(F.lit(""))))).alias("said"))
     parsed = stored(parsed, "parsed-messages")
 
@@ -82,7 +109,8 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
                    .select("id", F.explode(_runs(F.col("quoted"), 1)).alias("run")).select("id", "run.*"))
     links = (asked.join(originals, "key").filter("parent < id")
                   .groupBy("id").agg(F.min(F.struct(-F.col("rank"), "parent")).alias("best")).select("id", "best.parent"))
-    placed = _roots(links)
+    links = stored(links, "whole-quotes")
+    placed = _roots(links.union(_line_links(parsed, links)))
     threads = (parsed.select("id", "text").join(placed, "id", "left")
                      .select(F.coalesce("root", "id").alias("conversation_id"), F.col("id").alias("message_id"),
                              F.col("parent").alias("parent_id"), F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), "text"))

@@ -160,6 +160,16 @@ def test_cut_and_deep_quotes_lead_to_the_right_thread(spark):
     assert [(got[100 + k].conversation_id, got[100 + k].depth) for k in range(len(said))] == [(100, k) for k in range(len(said))]
 
 
+def test_quotes_of_single_lines_find_the_message(spark):
+    # Mail made up for the test; many messages begin with the same greeting.
+    rows = [(k, f"Hello\nPoint {k} matters.\nSo does its reason.") for k in range(1, 9)]
+    rows += [(20, "Agreed.\n> Hello\n> Point  5 MATTERS."), (21, "Why?\n> Point 7 matters."), (22, "Hm\n> Point 70 matters."),
+             (23, "First\n> Agreed.\n>> Point 5 matters."), (30, "Yes\nTwo\n> Agreed.\n>> Hello\n>> Point  5 MATTERS."),
+             (31, "Yes\nThree\n> Why?\n>> Point 7 matters."), (32, "Good\n> Yes\n>> Why?\n>>> Point 7 matters."), (0, "> Point 1 matters.")]
+    got = {r.message_id: r.parent_id for r in quotes.link_replies(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+    assert {i: p for i, p in got.items() if p is not None} == {20: 5, 21: 7, 23: 20, 30: 20, 31: 21, 32: 31}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow")], "host string, path string, verdict string")
     asked = {"http://x.a.NET/en/1?q": "allow", "http://a.net/de/": "block", "http://net": "allow", "https://banet/en/": "allow",
