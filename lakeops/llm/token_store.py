@@ -13,21 +13,23 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.chunks import PartEncoder, chunk_encoder
+from lakeops.llm.chunks import ChunkEncoder, joinable
 from lakeops.llm.frames import ship_package
 from lakeops.llm.words import mix, slices
 
 PAGE_BYTES = 1 << 20
 BUCKET_KEYS = 4096
-CHUNKS_KEPT = 1_000_000  # different text chunks that a worker remembers with their ids
+TEXT_BYTES = 8 << 20  # text encoded at a time
+CHUNK_MEMORY = 64 << 20  # bytes of text chunks and their ids that a worker remembers
 END_ID = 0
 PAGE_SCHEMA = "shard int, page int, width int, ids binary, keys array<bigint>, starts array<bigint>"
 _LEVEL_ROOM = 2  # bits per key still without a slot
@@ -35,7 +37,7 @@ _PLACE = np.dtype([("shard", "<i4"), ("page", "<i4"), ("start", "<i8"), ("n", "<
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[PartEncoder, int]:
+def _encoder(path: str) -> tuple[ChunkEncoder, int]:
     """Chunk encoder of a tokenizer file and its bytes per id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -47,21 +49,36 @@ def _encoder(path: str) -> tuple[PartEncoder, int]:
     opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that start with a space, which the file writes as "Ġ"
     opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        # Chunks whose only space is their first character are encoded many at a time and told apart by it.
-        joint = np.array([c.rfind(" ") == 0 and len(c) > 1 for c in chunks], dtype=bool)
-        groups = [*batched(np.flatnonzero(joint).tolist(), 200), *[(i,) for i in np.flatnonzero(~joint).tolist()]]
-        coded = tokenizer.encode_batch_fast(["".join([chunks[i] for i in group]) for group in groups], add_special_tokens=False)
-        out = [b""] * len(chunks)
-        for group, found in zip(groups, coded, strict=True):
-            ids = np.array(found.ids, dtype=f"<u{width}")
-            ends = [*(np.flatnonzero(opens[ids]) * width).tolist()[1:], len(ids) * width] if len(group) > 1 else [len(ids) * width]
-            packed_ids, lo = ids.tobytes(), 0
-            for i, hi in zip(group, ends, strict=True):
-                out[i], lo = packed_ids[lo:hi], hi
-        return out
+    def packed(texts: list[str], ends: Callable[[np.ndarray, list[int]], np.ndarray]) -> pa.Array:
+        coded = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(coded), dtype=f"<u{width}")
+        offsets = np.concatenate([[0], ends(ids, [len(c) for c in coded])]).astype(np.int64) * width
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
-    return chunk_encoder(encode, CHUNKS_KEPT), width
+    def encode(texts: pa.Array) -> pa.Array:
+        return packed(texts.to_pylist(), lambda ids, sizes: np.cumsum(sizes))
+
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        # Most chunks hold no further space, so they are encoded many at a time and told apart by the one before them.
+        joint = joinable(chunks)
+        some = chunks.filter(joint)
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(some), 50), len(some)], pa.int32()), some)
+        many = packed([" " + group for group in pc.binary_join(groups, " ").to_pylist()], lambda ids, sizes: np.append(np.flatnonzero(opens[ids])[1:], len(ids))[:len(ids)])
+        if pc.all(joint).as_py():
+            return many
+        single = packed([" " + c for c in chunks.filter(pc.invert(joint)).to_pylist()], lambda ids, sizes: np.cumsum(sizes))
+        order = np.argsort(~joint.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([many, single]).take(pa.array(np.argsort(order)))
+
+    return ChunkEncoder(encode, encode_chunks, CHUNK_MEMORY), width
+
+
+def _as_text(column: pa.Array) -> pa.Array:
+    """A column of UTF-8 bytes as text; NULL is empty, and bytes that are no text are replaced."""
+    try:
+        return column.cast(pa.string()).fill_null("")
+    except pa.ArrowInvalid:
+        return pa.array([(text or b"").decode("utf-8", "replace") for text in column.to_pylist()], pa.string())
 
 
 def _fill_pages(tokenizer_file: str) -> Callable:
@@ -76,15 +93,14 @@ def _fill_pages(tokenizer_file: str) -> Callable:
         encode, width = _encoder(tokenizer_file)
         end = END_ID.to_bytes(width, "little")
         shard, number, parts, keys, held = TaskContext.get().partitionId(), 0, [], [], 0
-        for part in (part for batch in batches for part in slices(batch, "text")):
-            texts = [(text or b"").decode("utf-8", "replace") for text in part.column(1).to_pylist()]
-            for key, ids in zip(part.column(0), encode(texts), strict=True):
+        for part in (part for batch in batches for part in slices(batch, "text", TEXT_BYTES)):
+            for key, ids in zip(part.column(0).to_pylist(), encode(_as_text(part.column(1))), strict=True):
                 ids += end
                 if parts and held + len(ids) > PAGE_BYTES:
                     yield page(shard, number, width, parts, keys)
                     number, parts, keys, held = number + 1, [], [], 0
                 parts.append(ids)
-                keys.append(key.as_py())
+                keys.append(key)
                 held += len(ids)
         if parts:
             yield page(shard, number, width, parts, keys)

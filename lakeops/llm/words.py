@@ -115,8 +115,8 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int, base: int = _BASE)
     return _range_sums(hashes, at, at + size, base), at
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about ``SLICE_BYTES`` each."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose ``column`` holds about ``size`` bytes each."""
     if not batch.num_rows:
         return
     text = batch.column(batch.schema.get_field_index(column))
@@ -124,7 +124,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     offsets = np.frombuffer(text.buffers()[1], dtype=np.int64 if big else np.int32)[text.offset:text.offset + len(text) + 1]
     start = 0
     while start < batch.num_rows:
-        stop = int(np.searchsorted(offsets, int(offsets[start]) + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, int(offsets[start]) + size, side="right")) - 1
         stop = min(max(stop, start + 1), batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from lakeops.llm import bpe, leaks, quality_model, quality_rules, queries, quotes, repeats, simhash, token_store, toxicity, urls
+from lakeops.llm import bpe, chunks, leaks, quality_model, quality_rules, queries, quotes, repeats, simhash, token_store, toxicity, urls
 
 DOCS = "doc_id bigint, text string, rest string, n_words string, kept string"
 
@@ -227,6 +227,22 @@ def test_token_store_finds_every_key_and_refuses_others(spark, tokenizers, tmp_p
     assert got == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items() if i is not None}
 
 
+def test_chunks_are_encoded_once_until_memory_is_full():
+    asked = []
+
+    def encode(texts):
+        return pa.array([t.encode() for t in texts.to_pylist()], pa.large_binary())
+
+    def encode_chunks(new):
+        asked.append(sorted(new.to_pylist()))
+        return pa.array([b" " + t.encode() for t in new.to_pylist()], pa.large_binary())
+
+    coder = chunks.ChunkEncoder(encode, encode_chunks, 0)
+    for texts in (["a b c b", "", " b  c d"], ["x c b", "y"], ["a long-chunk-that-fills-the-memory"], ["a b"], ["a b"]):
+        assert coder(pa.array(texts)) == [t.encode() for t in texts]
+    assert asked[0] == ["b", "c", "d"] and asked[1] == ["long-chunk-that-fills-the-memory"] and asked[2:] == [["b"]]
+
+
 def test_hash_slots_are_minimal_and_perfect():
     keys = np.random.default_rng(1).choice(10**12, 5000, replace=False)
     assert sorted(token_store.find_slots(keys, token_store.build_slots(keys))) == list(range(5000))
