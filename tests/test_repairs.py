@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lakeops.plans import quarantine, reading_jobs, stock_jobs, trip_jobs
+from lakeops.sources import small_files
 from lakeops.sources.schemas import declared
 from lakeops.sources.small_files import merge_small_files, stored_files
 from lakeops.sources.tables import table_scan
@@ -126,6 +127,24 @@ def test_small_files_are_merged_without_changing_a_row(spark, tmp_path):
     assert files() == merged
 
 
+def test_a_task_of_a_merge_gets_few_rows_however_large_the_table(spark, tmp_path, monkeypatch):
+    schema, path = declared("id bigint, day int"), str(tmp_path / "table")
+    rows = spark.range(400).select("id", (F.col("id") % 40).cast("int").alias("day"))
+    rows.repartition(3).write.partitionBy("day").parquet(path)
+    monkeypatch.setattr(small_files, "TASK_ROWS", 50)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        merge_small_files(spark, path, schema, ["day"], 20)
+        tasks = Counter()
+        for f in stored_files(spark, path, schema, ["day"]).collect():
+            tasks[f.file.rsplit("/part-", 1)[1][:5]] += f.n_rows  # a file's name begins with the number of its task
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(tasks.values()) == 400 and max(tasks.values()) <= 50 + 20
+    assert Counter(table_scan(spark, path, schema).collect()) == Counter(rows.collect())
+
+
 def test_merge_goes_on_where_it_stopped_while_replacing_files(spark, tmp_path):
     schema, path = declared("id bigint, day string"), str(tmp_path / "table")
     rows = spark.range(40).select("id", (F.col("id") % 2).cast("string").alias("day"))
