layered_steps_stopped_midway: go on from stored results after a stop

Symptom: A step of the layered run that stopped began again from its input, so each batch of messages was parsed twice and the newly admitted readings were selected up to five times.
Evidence: Over 125,000 messages 4,499,545 rows were read and 56 MB shuffled, over 1,250,000 messages 48,490,419 rows and 319 MB. Most of them belonged to results that an earlier attempt had already stored.
Fix: A repeated step uses each result that was completely stored for its batch, told by the marker file of a finished write, and computes only what is missing. Partitions that were being replaced are still written again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1628 -> 1089 s, shuffle 1.48 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 1.96 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5580 -> 2768 s, shuffle 8.81 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 24.53 -> 11.62 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1699 -> 985 s, shuffle 1.48 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 1.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,15 +1,16 @@
 """The stored inventory layers, kept current batch by batch in steps that can be repeated.
 
 Each step names its results after the batch it is for, and notes in a log what it has
-finished.  A step that stopped anywhere can therefore run again: it overwrites its own
-unfinished results, never adds to them, and a later step takes in everything that earlier
-runs left undone.  Partitions are only replaced from content that is completely stored
+finished.  A step that stopped anywhere can therefore run again: it goes on from the results
+that it had completely stored, overwrites unfinished ones, never adds to them, and a later step
+takes in everything that earlier runs left undone.  Partitions are only replaced from content that is completely stored
 elsewhere, so a stop in the middle of a replacement loses nothing.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql.types import StructType
 from lakeops.operators.mutate import replace_rows, same_keys
 from lakeops.plans import layers as L
 from lakeops.sources.schemas import declared
-from lakeops.sources.tables import (empty_partitions, in_partitions_of, no_rows, overwrite_partitions, partitioned_write,
-                                    table_or_empty, table_scan)
+from lakeops.sources.tables import (completely_written, empty_partitions, in_partitions_of, no_rows, overwrite_partitions,
+                                    partitioned_write, table_or_empty, table_scan)
 
 LOG_SCHEMA = declared("step string, batch int, revision int")
 CHANGE_SCHEMA = declared("action string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in L.SILVER_SCHEMA) + ", former_date string")
@@ -96,6 +97,15 @@ class LayeredRun:
         self.wrote(f"{name} {at}")
         return self.spark.read.schema(df.schema).parquet(self._kept(name, at))
 
+    def _keep_once(self, name: str, at: State, schema: StructType, compute: Callable[[], DataFrame]) -> DataFrame:
+        """What a former attempt completely stored for one state; failing that, what ``compute`` gives, stored now.
+
+        Only for results that follow from the state alone, so that another attempt would give the same.
+        """
+        if completely_written(self.spark, self._kept(name, at)):
+            return self.spark.read.schema(schema).parquet(self._kept(name, at))
+        return self._keep(compute(), name, at)
+
     def _all_kept(self, name: str, schema: StructType) -> DataFrame:
         return table_or_empty(self.spark, f"{self.paths.root}/_{name}", _numbered(schema))
 
@@ -118,15 +128,17 @@ class LayeredRun:
     def ingest(self, messages: DataFrame, batch: int | None = None) -> None:
         """Store the raw rows of one batch of messages.
 
-        ``batch`` numbers the batches from 1 and defaults to the next one.  Ingesting a
-        finished batch again changes nothing.
+        ``batch`` numbers the batches from 1 and defaults to the next one.  A given number stands for
+        the same messages each time: once their rows are completely stored, they are not read again.
         """
         done = self.last("ingested")[0]
-        batch = batch or done + 1
-        if batch > done:
-            partitioned_write(L.raw_readings(messages, self.allowed), f"{self.paths.bronze}/batch={batch}", L.LAYER_PARTITIONS, mode="overwrite")
-            self.wrote(f"raw {batch}")
-            self._finish("ingested", (batch, 0))
+        number = batch or done + 1
+        if number > done:
+            path = f"{self.paths.bronze}/batch={number}"
+            if not (batch and completely_written(self.spark, path)):
+                partitioned_write(L.raw_readings(messages, self.allowed), path, L.LAYER_PARTITIONS, mode="overwrite")
+                self.wrote(f"raw {number}")
+            self._finish("ingested", (number, 0))
 
     def raw_rows(self, after: int, until: int) -> DataFrame:
         """Raw rows, with their ``batch``, of the batches after one and up to another."""
@@ -148,18 +160,26 @@ class LayeredRun:
         if at not in done["refined staged"]:
             if former == (0, 0):
                 last = no_rows(self.spark, LAST_SCHEMA)
-                seeded = L.silver_bootstrap(self.raw_rows(0, batch), self.seed_item, self.seed_hour)
-                changes = seeded.select(F.lit("insert").alias("action"), *L.SILVER_COLS)
+                changes = self._keep_once("changes", at, CHANGE_SCHEMA, lambda: self._seed(batch))
             else:
                 last = self.spark.read.schema(LAST_SCHEMA).parquet(self._kept("last", former))
                 known = former[0] if len(done["refined"]) > 1 else 0
-                marks = last.select("item", F.col("inventory_time").alias("mark_time"))
-                changes = L.silver_changes(last, self._keep(L.admitted_rows(marks, self.raw_rows(known, batch)), "admitted", at))
-            changes = self._keep(changes, "changes", at)
-            self._keep(L.last_rows(last, changes.filter("action = 'insert'")), "last", at)
-            self._stage("refined", at, self._refined_with(changes, changes))
+                changes = self._keep_once("changes", at, CHANGE_SCHEMA, lambda: L.silver_changes(last, self._admitted(at, last, known)))
+            self._keep_once("last", at, LAST_SCHEMA, lambda: L.last_rows(last, changes.filter("action = 'insert'")))
+            self._keep_once("new_refined", at, L.SILVER_SCHEMA, lambda: self._refined_with(changes, changes))
+            self._finish("refined staged", at)
         self._publish("refined", at, self.paths.silver, L.SILVER_SCHEMA, L.LAYER_PARTITIONS)
 
+    def _seed(self, batch: int) -> DataFrame:
+        """Rows that the first refresh inserts into the refined table."""
+        seeded = L.silver_bootstrap(self.raw_rows(0, batch), self.seed_item, self.seed_hour)
+        return seeded.select(F.lit("insert").alias("action"), *L.SILVER_COLS)
+
+    def _admitted(self, at: State, last: DataFrame, known: int) -> DataFrame:
+        """Raw readings of batches after ``known`` that a later refresh admits."""
+        marks = last.select("item", F.col("inventory_time").alias("mark_time"))
+        return self._keep_once("admitted", at, L.BRONZE_SCHEMA, lambda: L.admitted_rows(marks, self.raw_rows(known, at[0])))
+
     def _refined_with(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
         """New content of the touched partitions of the refined table."""
         stored = in_partitions_of(table_or_empty(self.spark, self.paths.silver, L.SILVER_SCHEMA), touched, L.LAYER_PARTITIONS)
@@ -188,16 +208,20 @@ class LayeredRun:
         changes = self.changes(after=former)
         days = changes.select("date").union(changes.filter(F.col("revision") > 0).select("former_date"))
         if at not in done["totals staged"]:
-            stored = table_or_empty(self.spark, self.paths.gold, L.GOLD_SCHEMA)
-            if former == (0, 0) or repaired:
-                groups = changes.select("item", "date").union(changes.filter(F.col("revision") > 0).select("item", "former_date")).distinct()
-                content = self._restated(stored, groups)
-            else:
-                added = L.refresh_totals(stored, changes.filter("action = 'insert'"))
-                content = L.upsert_totals(in_partitions_of(stored, days, L.GOLD_PARTITIONS), added)
-            self._stage("totals", at, content)
+            restate = former == (0, 0) or repaired
+            self._keep_once("new_totals", at, L.GOLD_SCHEMA, lambda: self._totals_with(changes, days, restate))
+            self._finish("totals staged", at)
         self._publish("totals", at, self.paths.gold, L.GOLD_SCHEMA, L.GOLD_PARTITIONS, days.distinct() if repaired else None)
 
+    def _totals_with(self, changes: DataFrame, days: DataFrame, restate: bool) -> DataFrame:
+        """New content of the days of the totals in which the refined table changed, summed anew or added to."""
+        stored = table_or_empty(self.spark, self.paths.gold, L.GOLD_SCHEMA)
+        if restate:
+            groups = changes.select("item", "date").union(changes.filter(F.col("revision") > 0).select("item", "former_date")).distinct()
+            return self._restated(stored, groups)
+        added = L.refresh_totals(stored, changes.filter("action = 'insert'"))
+        return L.upsert_totals(in_partitions_of(stored, days, L.GOLD_PARTITIONS), added)
+
     def _restated(self, stored: DataFrame, groups: DataFrame) -> DataFrame:
         """Days that hold one of the (item, date) groups, with these groups summed from the refined table."""
         refined = in_partitions_of(L.read_silver(self.spark, self.paths.silver), groups, ["date"])

@@ -61,6 +61,17 @@ def table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return no_rows(spark, schema)
 
 
+def completely_written(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to the folder ``path`` ended well, by the marker file that Spark then leaves in it."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def matching_partitions(df: DataFrame, cols: list[str], glob: str) -> DataFrame:
     """Rows whose partition folders ``cols`` match ``a/b/c``, where '*' stands for any text within a level.
 

@@ -88,6 +88,48 @@ def test_steps_stopped_after_any_write_end_like_an_undisturbed_run(spark, tmp_pa
     assert state(stopped) == state(calm)
 
 
+def test_a_step_that_stopped_computes_no_stored_result_again(spark, tmp_path):
+    class Counted(StoppedRun):
+        stops, writes = set(), []
+
+        def wrote(self, what):
+            self.writes.append(what)
+            super().wrote(what)
+
+    run = layers_at(spark, tmp_path / "run", Counted)
+    for number, rows in enumerate(BATCHES, start=1):
+        for step in (lambda: run.ingest(messages(spark, rows), number), run.refresh_refined, run.refresh_totals):
+            until_done(step)
+    again = {what for what in run.writes if run.writes.count(what) > 1}
+    # Only partitions that were being replaced are written again, since no marker tells whether all of them were.
+    assert again == {f"{table} ({number}, 0)" for table in ("refined", "totals") for number in (1, 2, 3)}
+
+
+def test_an_unfinished_result_is_stored_again(spark, tmp_path):
+    calm, stopped = layers_at(spark, tmp_path / "calm"), layers_at(spark, tmp_path / "stopped")
+
+    class Torn(LayeredRun):
+        def wrote(self, what):
+            folder = {"raw 2": "raw/batch=2", "changes (2, 0)": "_changes/batch=2/revision=0"}.get(what)
+            if folder:  # the process ends while the files are being written: some are missing, and so is the marker
+                for file in (tmp_path / "stopped" / folder).rglob("*"):
+                    if file.name == "_SUCCESS" or file.suffix == ".parquet":
+                        file.unlink()
+                raise Stopped
+
+    for run in (calm, stopped):
+        run.run_batch(messages(spark, BATCHES[0]))
+    calm.run_batch(messages(spark, BATCHES[1]))
+    torn = layers_at(spark, tmp_path / "stopped", Torn)
+    with pytest.raises(Stopped):
+        torn.ingest(messages(spark, BATCHES[1]), 2)
+    stopped.ingest(messages(spark, BATCHES[1]), 2)
+    with pytest.raises(Stopped):
+        torn.refresh_refined()
+    stopped.update()
+    assert state(stopped) == state(calm)
+
+
 def test_partitions_lost_while_being_replaced_come_back(spark, tmp_path):
     calm, run = layers_at(spark, tmp_path / "calm"), layers_at(spark, tmp_path / "hurt")
     for r in (calm, run):
