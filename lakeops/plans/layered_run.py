@@ -3,8 +3,8 @@
 Each step names its results after the batch it is for, and notes in a log what it has
 finished.  A step that stopped anywhere can therefore run again: it goes on from the results
 that it had completely stored, overwrites unfinished ones, never adds to them, and a later step
-takes in everything that earlier runs left undone.  Partitions are only replaced from content that is completely stored
-elsewhere, so a stop in the middle of a replacement loses nothing.
+takes in everything that earlier runs left undone.  Partitions are only replaced from content
+that is completely stored elsewhere, so a stop in the middle of a replacement loses nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from lakeops.sources.tables import (completely_written, empty_partitions, in_par
 
 LOG_SCHEMA = declared("step string, batch int, revision int")
 CHANGE_SCHEMA = declared("action string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in L.SILVER_SCHEMA) + ", former_date string")
+GROUP_SCHEMA = declared("item string, date string")
 LAST_SCHEMA = declared(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in L.SILVER_SCHEMA) + ", mark_time timestamp_ntz")
 
 # A batch and its revision: 0 for the batch itself, then one for each later repair.
@@ -191,7 +192,8 @@ class LayeredRun:
         if not states:
             return no_rows(self.spark, _numbered(CHANGE_SCHEMA))
         states = self.spark.createDataFrame(pa.table(list(zip(*states, strict=True)), names=["batch", "revision"]))
-        rows = self._all_kept("changes", CHANGE_SCHEMA).filter(F.col("batch") >= after[0])
+        newer = (F.col("batch") > after[0]) | ((F.col("batch") == after[0]) & (F.col("revision") > after[1]))
+        rows = self._all_kept("changes", CHANGE_SCHEMA).filter(newer)
         return rows.join(states, ["batch", "revision"], "left_semi")
 
     def refresh_totals(self) -> None:
@@ -206,21 +208,28 @@ class LayeredRun:
             return
         repaired = any(state > former and state[1] for state in done["refined"])
         changes = self.changes(after=former)
-        days = changes.select("date").union(changes.filter(F.col("revision") > 0).select("former_date"))
         if at not in done["totals staged"]:
             restate = former == (0, 0) or repaired
-            self._keep_once("new_totals", at, L.GOLD_SCHEMA, lambda: self._totals_with(changes, days, restate))
+            self._keep_once("new_totals", at, L.GOLD_SCHEMA, lambda: self._totals_with(at, changes, restate))
             self._finish("totals staged", at)
-        self._publish("totals", at, self.paths.gold, L.GOLD_SCHEMA, L.GOLD_PARTITIONS, days.distinct() if repaired else None)
+        self._publish("totals", at, self.paths.gold, L.GOLD_SCHEMA, L.GOLD_PARTITIONS,
+                      self._groups(changes).select("date").distinct() if repaired else None)
 
-    def _totals_with(self, changes: DataFrame, days: DataFrame, restate: bool) -> DataFrame:
-        """New content of the days of the totals in which the refined table changed, summed anew or added to."""
+    @staticmethod
+    def _groups(changes: DataFrame) -> DataFrame:
+        """Items and days that changed rows are in or have left."""
+        return changes.select("item", "date").union(changes.filter(F.col("revision") > 0).select("item", "former_date")).distinct()
+
+    def _totals_with(self, at: State, changes: DataFrame, restate: bool) -> DataFrame:
+        """New content of the days of the totals in which the refined table changed, summed anew or added to.
+
+        The groups concerned are stored first, since they are read several times and are far fewer than the changes.
+        """
         stored = table_or_empty(self.spark, self.paths.gold, L.GOLD_SCHEMA)
         if restate:
-            groups = changes.select("item", "date").union(changes.filter(F.col("revision") > 0).select("item", "former_date")).distinct()
-            return self._restated(stored, groups)
-        added = L.refresh_totals(stored, changes.filter("action = 'insert'"))
-        return L.upsert_totals(in_partitions_of(stored, days, L.GOLD_PARTITIONS), added)
+            return self._restated(stored, self._keep_once("groups", at, GROUP_SCHEMA, lambda: self._groups(changes)))
+        added = self._keep_once("added", at, L.GOLD_SCHEMA, lambda: L.refresh_totals(stored, changes.filter("action = 'insert'")))
+        return L.upsert_totals(in_partitions_of(stored, added, L.GOLD_PARTITIONS), added)
 
     def _restated(self, stored: DataFrame, groups: DataFrame) -> DataFrame:
         """Days that hold one of the (item, date) groups, with these groups summed from the refined table."""

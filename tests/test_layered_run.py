@@ -130,6 +130,31 @@ def test_an_unfinished_result_is_stored_again(spark, tmp_path):
     assert state(stopped) == state(calm)
 
 
+def test_totals_read_the_changes_they_lack_and_only_once(spark, tmp_path):
+    calm, run = layers_at(spark, tmp_path / "calm"), layers_at(spark, tmp_path / "run")
+    for r in (calm, run):
+        for rows in BATCHES[:2]:
+            r.run_batch(messages(spark, rows))
+        r.ingest(messages(spark, BATCHES[2]))
+        r.refresh_refined()
+    calm.refresh_totals()
+    spoiled = []
+
+    def spoil(batch):
+        for file in (tmp_path / "run" / "_changes" / f"batch={batch}").rglob("*.parquet"):
+            file.write_text("no table, made up for the test: reading it fails")
+            spoiled.append(batch)
+
+    class Spoiling(LayeredRun):
+        def wrote(self, what):
+            if what == "added (3, 0)":
+                spoil(3)
+
+    spoil(2)
+    layers_at(spark, tmp_path / "run", Spoiling).refresh_totals()
+    assert set(spoiled) == {2, 3} and state(run) == state(calm)
+
+
 def test_partitions_lost_while_being_replaced_come_back(spark, tmp_path):
     calm, run = layers_at(spark, tmp_path / "calm"), layers_at(spark, tmp_path / "hurt")
     for r in (calm, run):
